@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inkstone.session import ship_package
+
 # Offsets tables up to this many rows are broadcast; larger ones go through a shuffle join.
 BROADCAST_ROWS = 2_000_000
 
@@ -118,6 +120,7 @@ def ordered_scan(
       group, null on the group's last row.
     """
     spark = df.sparkSession
+    ship_package(spark)
     keys = list(keys)
     order = list(order)
     means = dict(means or {})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkstone.session import ship_package
+
 TABLES = (
     "glyph_files",
     "feed_messages",
@@ -20,4 +22,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the dataset folder, read lazily so Catalyst can prune columns and push filters."""
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
