@@ -129,7 +129,13 @@ def ordered_scan(
     lead_col = order[0] if lead else None
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
-    marked = df.select("*", *[F.col(c).isNull().alias(f"_scan_null_{c}") for c in sum_cols])
+    # Arrow turns a NaN coming back from pandas into null, so floating columns carry a null marker and are
+    # restored after the scan.
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    marked = df.select(
+        "*",
+        *[F.col(c).isNull().alias(f"_scan_null_{c}") for c in dict.fromkeys([*sum_cols, *floats])],
+    )
     ranged = marked.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     fields = list(ranged.schema.fields)
     fields.append(T.StructField(_RANK, T.LongType()))
@@ -175,7 +181,13 @@ def ordered_scan(
         offsets = F.broadcast(offsets)
     joined = local.join(offsets, on=[_PID, *keys], how="inner")
 
-    out_cols = [F.col(f.name) for f in df.schema.fields]
+    def restored(name: str):
+        if name not in floats:
+            return F.col(name)
+        value = F.coalesce(F.col(name), F.lit(float("nan")).cast(df.schema[name].dataType))
+        return F.when(F.col(f"_scan_null_{name}"), F.lit(None)).otherwise(value).alias(name)
+
+    out_cols = [restored(f.name) for f in df.schema.fields]
     if rank:
         out_cols.append((F.col(_RANK) + F.col("_o_rank")).alias(rank))
     for src, name in totals.items():
