@@ -38,18 +38,29 @@ def params_from_tensors(tensor_rows: DataFrame, model=None) -> Params:
 
 
 def params_to_chunks(spark: SparkSession, params: Params, model=None, extra: dict[str, Params] | None = None):
-    """A parameter table ``tensor, shape, chunk, value`` (plus one array column per entry of ``extra``)."""
+    """A parameter table ``tensor, shape, chunk, value`` (plus one array column per entry of ``extra``).
+
+    Built through Arrow from NumPy slices, so a 548,263-weight state becomes a table without per-value Python
+    objects.
+    """
     model = model or GlyphCNN()
     extra = extra or {}
-    rows = []
+    names = ["value", *extra]
+    cols: dict[str, list] = {"tensor": [], "shape": [], "chunk": [], **{k: [] for k in names}}
     for name, shape in model.tensors:
-        flat = {"value": params[name].reshape(-1)}
-        flat.update({k: v[name].reshape(-1) for k, v in extra.items()})
+        flat = {"value": np.ascontiguousarray(params[name], dtype=np.float64).reshape(-1)}
+        flat.update({k: np.ascontiguousarray(v[name], dtype=np.float64).reshape(-1) for k, v in extra.items()})
         for c in range(math.ceil(flat["value"].size / CHUNK_SIZE)):
             sl = slice(c * CHUNK_SIZE, (c + 1) * CHUNK_SIZE)
-            rows.append((name, list(shape), c, *[flat[k][sl].tolist() for k in ["value", *extra]]))
-    cols = ", ".join(f"{k} array<double>" for k in ["value", *extra])
-    return spark.createDataFrame(rows, f"tensor string, shape array<int>, chunk int, {cols}")
+            cols["tensor"].append(name)
+            cols["shape"].append(np.asarray(shape, dtype=np.int32))
+            cols["chunk"].append(c)
+            for k in names:
+                cols[k].append(flat[k][sl])
+    pdf = pd.DataFrame(cols)
+    pdf["chunk"] = pdf["chunk"].astype(np.int32)
+    schema = ", ".join(f"{k} array<double>" for k in names)
+    return spark.createDataFrame(pdf, f"tensor string, shape array<int>, chunk int, {schema}")
 
 
 def init_parameter_table(spark: SparkSession, seed: int, model=None) -> DataFrame:
@@ -187,9 +198,6 @@ PASS_SCHEMA = T.StructType(
     ]
 )
 
-REDUCED_SCHEMA = "tensor string, chunk int, vec array<double>, n long"
-
-
 def training_pass(df: DataFrame, params: Params, model=None, input_col: str = "values", label_col: str = "label"):
     """One pass over a batch: per-task gradient sums by weight chunk (``kind = 'g'``) and per-task class-count
     cells with loss sums (``kind = 'c'``), both computed from the weights given (before any update)."""
@@ -230,17 +238,34 @@ def training_pass(df: DataFrame, params: Params, model=None, input_col: str = "v
     return df.select(input_col, label_col).mapInPandas(run, PASS_SCHEMA)
 
 
-def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack([np.asarray(v) for v in pdf["vec"]]), axis=0)
-    return pd.DataFrame(
-        {"tensor": [pdf["tensor"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]], "vec": [total], "n": [pdf["n"].sum()]}
+def reduce_pass(passed: DataFrame) -> DataFrame:
+    """One shuffle for both outputs of a training pass, in the JVM: the mean gradient per weight chunk (``vec``,
+    summed element-wise over tasks and divided by the batch size) and the batch's class cells."""
+    grouped = passed.groupBy("kind", "tensor", "chunk", "label", "prediction").agg(
+        F.collect_list("vec").alias("vecs"), F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum")
+    )
+    first = F.element_at(F.col("vecs"), 1)
+    summed = F.aggregate(
+        F.slice(F.col("vecs"), 2, F.greatest(F.size("vecs") - 1, F.lit(0))),
+        first,
+        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b),
+    )
+    return grouped.select(
+        "kind",
+        "tensor",
+        "chunk",
+        F.when(F.col("kind") == "g", F.transform(summed, lambda x: x / F.col("n"))).alias("vec"),
+        "n",
+        "label",
+        "prediction",
+        "loss_sum",
     )
 
 
 def reduce_gradients(passed: DataFrame) -> DataFrame:
-    """Mean gradient per weight chunk: ``tensor, chunk, grad`` (sums over tasks divided by the batch size)."""
-    summed = passed.where(F.col("kind") == "g").groupBy("tensor", "chunk").applyInPandas(_sum_chunks, REDUCED_SCHEMA)
-    return summed.select("tensor", "chunk", F.transform("vec", lambda x: x / F.col("n")).alias("grad"), "n")
+    """Mean gradient per weight chunk: ``tensor, chunk, grad, n``."""
+    reduced = reduce_pass(passed.where(F.col("kind") == "g"))
+    return reduced.select("tensor", "chunk", F.col("vec").alias("grad"), "n")
 
 
 def reduce_counts(passed: DataFrame) -> DataFrame:
@@ -314,31 +339,25 @@ def metrics_from_cells(cells) -> dict:
 
 
 def gradient_step(df: DataFrame, params: Params, model=None, input_col: str = "values", label_col: str = "label"):
-    """Run one training pass and bring back only the mean gradient (parameter-sized) and the batch metrics."""
+    """Run one training pass and bring back only the mean gradient (parameter-sized) and the batch metrics.
+
+    The batch is spread round-robin over the cluster's cores first, since one feed line's samples arrive in a
+    single task.
+    """
     model = model or GlyphCNN()
-    passed = training_pass(df, params, model, input_col, label_col)
-    grads = reduce_gradients(passed).select(
-        F.lit("g").alias("kind"), "tensor", "chunk", "grad", F.lit(None).cast("array<int>").alias("cell")
-    )
-    cells = reduce_counts(passed).select(
-        F.lit("c").alias("kind"),
-        F.lit(None).cast("string").alias("tensor"),
-        F.lit(None).cast("int").alias("chunk"),
-        F.array(F.col("loss_sum")).alias("grad"),
-        F.array(F.col("label"), F.col("prediction"), F.col("n").cast("int")).alias("cell"),
-    )
-    rows = grads.unionByName(cells).collect()
+    spark = df.sparkSession
+    spread = df.select(input_col, label_col).repartition(spark.sparkContext.defaultParallelism)
+    rows = reduce_pass(training_pass(spread, params, model, input_col, label_col)).collect()
     shapes = dict(model.tensors)
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     found = []
     for row in rows:
         if row["kind"] == "g":
             start = row["chunk"] * CHUNK_SIZE
-            vec = np.asarray(row["grad"])
+            vec = np.asarray(row["vec"])
             flat[row["tensor"]][start : start + vec.size] = vec
         else:
-            lab, pred, cnt = row["cell"]
-            found.append((lab, pred, cnt, row["grad"][0]))
+            found.append((row["label"], row["prediction"], row["n"], row["loss_sum"]))
     gradient = {name: flat[name].reshape(shape) for name, shape in shapes.items()}
     return gradient, metrics_from_cells(found)
 
