@@ -338,16 +338,20 @@ def metrics_from_cells(cells) -> dict:
     }
 
 
-def gradient_step(df: DataFrame, params: Params, model=None, input_col: str = "values", label_col: str = "label"):
+def gradient_step(
+    df: DataFrame, params: Params, model=None, input_col: str = "values", label_col: str = "label", spread: bool = True
+):
     """Run one training pass and bring back only the mean gradient (parameter-sized) and the batch metrics.
 
-    The batch is spread round-robin over the cluster's cores first, since one feed line's samples arrive in a
-    single task.
+    With ``spread`` the batch is first spread round-robin over the cluster's cores, since one feed line's samples
+    arrive in a single task; a caller whose batches already span partitions passes ``spread=False``.
     """
     model = model or GlyphCNN()
     spark = df.sparkSession
-    spread = df.select(input_col, label_col).repartition(spark.sparkContext.defaultParallelism)
-    rows = reduce_pass(training_pass(spread, params, model, input_col, label_col)).collect()
+    spread_df = df.select(input_col, label_col)
+    if spread:
+        spread_df = spread_df.repartition(spark.sparkContext.defaultParallelism)
+    rows = reduce_pass(training_pass(spread_df, params, model, input_col, label_col)).collect()
     shapes = dict(model.tensors)
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     found = []

@@ -36,9 +36,16 @@ SHEET_MAX_TILES = 10
 
 
 def network_input(pixels: Column) -> Column:
+    """The chain applied to feed values in [0, 1]: Normalize divides by 255 itself, so inputs lie in
+    [-1, -0.992157], as the online trainer and evaluator have always seen them."""
     return normalize(pixels, F.lit(1), MEAN, STD)
 
 
+def network_input_unit(pixels: Column) -> Column:
+    """Normalize(0.5, 0.5) of 8-bit values given already scaled to [0, 1]: ``(x - 0.5) / 0.5``."""
+    return normalize(pixels, F.lit(1), MEAN, STD, scale=1.0)
+
+
 def feed_inputs(feed_messages: DataFrame, feed: str | None = None) -> DataFrame:
     """Valid feed samples with their network input ``values``."""
     lines = feed_messages if feed is None else feed_messages.where(F.col("feed") == feed)

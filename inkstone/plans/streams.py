@@ -14,7 +14,7 @@ from inkstone.operators.model_jobs import init_parameter_table, params_from_tens
 from inkstone.operators.training import TrainSettings, train_in_batches
 from inkstone.plans.checkpoints import DEFAULT_MODEL, DEFAULT_TAG, tensors_from_chunks
 from inkstone.plans.glyphs import glyph_samples
-from inkstone.plans.model import network_input, stored_weights
+from inkstone.plans.model import network_input_unit, stored_weights
 from inkstone.session import run_folder
 from inkstone.sources.tables import read_table, table_path
 from inkstone.streaming import jobs
@@ -107,9 +107,16 @@ def train_online(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_batch_glyph_folder(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """Ten epochs of seeded mini-batches of 64 from fresh weights, scored on the test split after each epoch.
+
+    Folder samples are 8-bit gray images scaled once to [0, 1]; the network sees them through the default
+    Normalize(0.5, 0.5) applied to the 8-bit values, i.e. ``(gray / 255 - 0.5) / 0.5``, inputs in [-1, 1].
+    """
     out = run_folder(spark, "train_batch_glyph_folder")
     samples = glyph_samples(read_table(spark, data_dir, "glyph_files"))
-    inputs = samples.select(F.col("path").alias("sample"), "split", "label", network_input(F.col("pixels")).alias("values"))
+    inputs = samples.select(
+        F.col("path").alias("sample"), "split", "label", network_input_unit(F.col("pixels")).alias("values")
+    )
     train = inputs.where(F.col("split") == "train")
     test = inputs.where(F.col("split") == "test")
     rows = list(
