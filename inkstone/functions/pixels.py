@@ -32,8 +32,7 @@ DECODED = T.StructType(
 )
 
 
-@F.pandas_udf(DECODED)
-def decode_image(content: pd.Series) -> pd.DataFrame:
+def _decode_batch(content: pd.Series) -> pd.DataFrame:
     """Decode PNG bytes; undecodable files get null pixels and an ``error`` reason."""
     heights, widths, chans, pixels, errors = [], [], [], [], []
     for data in content:
@@ -61,6 +60,10 @@ def decode_image(content: pd.Series) -> pd.DataFrame:
     )
 
 
+# Marked non-deterministic only so that Catalyst evaluates it once instead of copying it into each filter.
+decode_image = F.pandas_udf(_decode_batch, DECODED).asNondeterministic()
+
+
 def to_gray(pixels: Column, channels: Column) -> Column:
     """8-bit gray: 1 channel as is, 2 channels the first, 3 or 4 channels by the integer luma rule."""
     n = F.size(pixels) / channels

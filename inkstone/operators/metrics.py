@@ -22,26 +22,20 @@ def class_counts(df: DataFrame, groups: Sequence[str], loss: str | None = "loss"
 
 
 def per_class(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``groups..., cls, actual, predicted, correct, loss_sum`` for every class present as a label or a prediction."""
-    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
-    as_label = counts.select(
-        *groups,
-        F.col("label").alias("cls"),
-        F.col("n").alias("actual"),
-        F.lit(0).cast("long").alias("predicted"),
-        hit.cast("long").alias("correct"),
-        F.col("loss_sum"),
-    )
-    as_prediction = counts.select(
-        *groups,
-        F.col("prediction").alias("cls"),
-        F.lit(0).cast("long").alias("actual"),
-        F.col("n").alias("predicted"),
-        F.lit(0).cast("long").alias("correct"),
-        F.lit(0.0).alias("loss_sum"),
+    """``groups..., cls, actual, predicted, correct, loss_sum`` for every class present as a label or a prediction.
+
+    Each cell contributes once as its label's row and once as its prediction's row, through a generator, so the
+    count table is read once.
+    """
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(F.lit(0)).cast("long")
+    zero = F.lit(0).cast("long")
+    loss = F.coalesce(F.col("loss_sum").cast("double"), F.lit(0.0))
+    sides = F.array(
+        F.struct(F.col("label").alias("cls"), F.col("n").alias("actual"), zero.alias("predicted"), hit.alias("correct"), loss.alias("loss_sum")),
+        F.struct(F.col("prediction").alias("cls"), zero.alias("actual"), F.col("n").alias("predicted"), zero.alias("correct"), F.lit(0.0).alias("loss_sum")),
     )
     return (
-        as_label.unionByName(as_prediction)
+        counts.select(*groups, F.inline(sides))
         .groupBy(*groups, "cls")
         .agg(
             F.sum("actual").alias("actual"),

@@ -49,35 +49,31 @@ def line_reason(parsed: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Feed rows with ``parsed`` (the map, null when the line does not parse) and ``line_reason``."""
+    """Feed rows with ``parsed`` (the map, null when the line does not parse) and ``line_reason``.
+
+    The parse sits inside a one-element generator so that Catalyst cannot copy ``from_json`` into every filter
+    and projection above it: each line is parsed exactly once.
+    """
     parsed = F.from_json(F.col("value"), MESSAGE_SCHEMA)
-    return lines.select("msg_id", "feed", "sent_at", parsed.alias("parsed")).withColumn(
-        "line_reason", line_reason(F.col("parsed"))
-    )
+    once = lines.select("msg_id", "feed", "sent_at", F.inline(F.array(F.struct(parsed.alias("parsed")))))
+    return once.withColumn("line_reason", line_reason(F.col("parsed")))
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """One row per sample of each parsed line, plus one row per rejected line (``position`` null).
 
     Columns ``msg_id, feed, sent_at, position, label, pixels, reason``; ``reason`` is null for valid samples.
-    Copies are not removed here.
+    A rejected line explodes to a single row with no sample, so lines are read and parsed in one pass. Copies
+    are not removed here.
     """
     p = parse_lines(lines)
-    bad_lines = p.where(F.col("line_reason").isNotNull()).select(
-        "msg_id",
-        "feed",
-        "sent_at",
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("int").alias("label"),
-        F.lit(None).cast("array<double>").alias("pixels"),
-        F.col("line_reason").alias("reason"),
-    )
-    exploded = p.where(F.col("line_reason").isNull()).select(
-        "msg_id", "feed", "sent_at", F.posexplode(F.map_values("parsed")).alias("position", "sample")
+    samples = F.when(F.col("line_reason").isNull(), F.map_values("parsed"))
+    exploded = p.select(
+        "msg_id", "feed", "sent_at", "line_reason", F.posexplode_outer(samples).alias("position", "sample")
     )
-    reason = sample_reason(F.col("sample"))
+    reason = F.coalesce(F.col("line_reason"), sample_reason(F.col("sample")))
     values = F.map_values(F.col("sample"))
-    samples = exploded.select(
+    return exploded.select(
         "msg_id",
         "feed",
         "sent_at",
@@ -86,7 +82,6 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.slice(values, 1, FEATURES)).alias("pixels"),
         reason.alias("reason"),
     )
-    return samples.unionByName(bad_lines)
 
 
 def valid_samples(lines: DataFrame) -> DataFrame:
