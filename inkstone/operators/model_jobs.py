@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from inkstone.functions.layout import CHUNK_SIZE
 from inkstone.operators.network import GlyphCNN, Params, adam
+from inkstone.operators.partitioning import spread
 from inkstone.session import ship_package
 
 # Images per NumPy call: bounds task memory (the second convolution's im2col is ~0.6 MB per image).
@@ -25,18 +26,34 @@ ROWS_PER_CALL = 128
 
 
 def params_from_tensors(tensor_rows: DataFrame, model=None) -> Params:
-    """Collect a per-tensor table (``tensor, shape, values``) into NumPy arrays on the driver."""
+    """Collect a per-tensor table (``tensor, shape, values``) into NumPy arrays on the driver (through Arrow)."""
     model = model or GlyphCNN()
     shapes = dict(model.tensors)
     out = {}
-    for row in tensor_rows.select("tensor", "values").collect():
-        out[row["tensor"]] = np.asarray(row["values"], dtype=np.float64).reshape(shapes[row["tensor"]])
+    for tensor, values in tensor_rows.select("tensor", "values").toPandas().itertuples(index=False):
+        out[tensor] = np.asarray(values, dtype=np.float64).reshape(shapes[tensor])
     missing = set(shapes) - set(out)
     if missing:
         raise ValueError(f"missing tensors: {sorted(missing)}")
     return out
 
 
+def params_from_chunks(chunks: DataFrame, model=None, value: str = "value") -> Params:
+    """Collect a parameter table (``tensor, chunk, value``) into NumPy arrays, placing chunks by number."""
+    model = model or GlyphCNN()
+    shapes = dict(model.tensors)
+    flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
+    seen = {name: 0 for name in shapes}
+    for tensor, chunk, vec in chunks.select("tensor", "chunk", value).toPandas().itertuples(index=False):
+        vec = np.asarray(vec, dtype=np.float64)
+        flat[tensor][chunk * CHUNK_SIZE : chunk * CHUNK_SIZE + vec.size] = vec
+        seen[tensor] += vec.size
+    short = [name for name, shape in shapes.items() if seen[name] != int(np.prod(shape))]
+    if short:
+        raise ValueError(f"incomplete tensors: {short}")
+    return {name: flat[name].reshape(shape) for name, shape in shapes.items()}
+
+
 def params_to_chunks(spark: SparkSession, params: Params, model=None, extra: dict[str, Params] | None = None):
     """A parameter table ``tensor, shape, chunk, value`` (plus one array column per entry of ``extra``).
 
@@ -122,6 +139,7 @@ def score(df: DataFrame, params: Params, model=None, input_col: str = "values",
         ]
     )
     keep = [f.name for f in df.schema.fields if f.name != input_col]
+    df = spread(df)
 
     def run(it):
         from inkstone.operators.network import cross_entropy
@@ -164,7 +182,7 @@ def conv1_feature_maps(df: DataFrame, params: Params, keys: list[str], input_col
             out["map"] = list(maps.reshape(b * c, -1))
             yield out
 
-    return df.select(*keys, input_col).mapInPandas(run, schema)
+    return spread(df.select(*keys, input_col)).mapInPandas(run, schema)
 
 
 def block1_features(df: DataFrame, params: Params, keys: list[str], input_col: str = "values") -> DataFrame:
@@ -182,7 +200,7 @@ def block1_features(df: DataFrame, params: Params, keys: list[str], input_col: s
             out["features"] = list(feats.reshape(len(pdf), -1))
             yield out
 
-    return df.select(*keys, input_col).mapInPandas(run, schema)
+    return spread(df.select(*keys, input_col)).mapInPandas(run, schema)
 
 
 PASS_SCHEMA = T.StructType(

@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 
 from inkstone.session import ship_package
 
-# Offsets tables up to this many rows are broadcast; larger ones go through a shuffle join.
-BROADCAST_ROWS = 2_000_000
-
 _PID = "_scan_pid"
 _RANK = "_scan_rank"
 
@@ -176,9 +173,8 @@ def ordered_scan(
             else []
         ),
     )
-    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
+    # The offsets table has at most one row per (task, group); adaptive execution measures it at run time and
+    # broadcasts it when it is small, and shuffles it otherwise.
     joined = local.join(offsets, on=[_PID, *keys], how="inner")
 
     def restored(name: str):

@@ -22,6 +22,7 @@ from inkstone.functions.pixels import (
     scale_unit,
     to_gray,
 )
+from inkstone.operators.partitioning import spread
 from inkstone.operators.scan import ordered_scan
 from inkstone.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def unknown_folders(files: DataFrame) -> DataFrame:
 
 def decode_files(files: DataFrame) -> DataFrame:
     """All files with ``height, width, channels, pixels`` decoded, or ``error`` for those that do not decode."""
-    d = files.select("*", decode_image(F.col("content")).alias("img")).drop("content")
+    d = spread(files).select("*", decode_image(F.col("content")).alias("img")).drop("content")
     return d.select(
         *[c for c in d.columns if c != "img"],
         F.col("img.height").alias("height"),
@@ -148,14 +149,15 @@ def distinct_contents(files: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _sample_json(pixels: Column, label: Column) -> Column:
-    """``{"feature0": f, ..., "feature1023": f, "label": i}`` with the label written as an integer."""
-    features = F.transform(
-        pixels, lambda x, i: F.concat(F.lit('"feature'), i.cast("string"), F.lit('": '), x.cast("string"))
-    )
-    return F.concat(
-        F.lit("{"), F.array_join(features, ", "), F.lit(', "label": '), label.cast("int").cast("string"), F.lit("}")
-    )
+def _sample_json(pixels: Column, label: Column, features: int = 1024) -> Column:
+    """``{"feature0":f,...,"feature1023":f,"label":i}`` with the label written as an integer.
+
+    The features become an ordered map from a constant key array, written by ``to_json``; the label is
+    appended as an integer.
+    """
+    names = F.array(*[F.lit(f"feature{i}") for i in range(features)])
+    body = F.to_json(F.map_from_arrays(F.slice(names, 1, F.size(pixels)), pixels))
+    return F.concat(F.substring_index(body, "}", 1), F.lit(',"label":'), label.cast("int").cast("string"), F.lit("}"))
 
 
 def feed_batches(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE) -> DataFrame:
@@ -173,12 +175,12 @@ def feed_batches(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE) -> DataF
         _sample_json(F.col("pixels"), F.col("label")).alias("body"),
     )
     grouped = parts.groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("slot", "label", "body"))).alias("s"))
-    entries = F.transform(F.col("s"), lambda e: F.concat(F.lit('"'), e["slot"].cast("string"), F.lit('": '), e["body"]))
+    entries = F.transform(F.col("s"), lambda e: F.concat(F.lit('"'), e["slot"].cast("string"), F.lit('":'), e["body"]))
     return grouped.select(
         "batch_id",
         F.size("s").cast("int").alias("n"),
         F.transform("s", lambda e: e["label"]).alias("labels"),
-        F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")).alias("value"),
+        F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}")).alias("value"),
     )
 
 

@@ -16,6 +16,7 @@ from inkstone.operators.model_jobs import (
     adam_table,
     block1_features,
     conv1_feature_maps,
+    params_from_chunks,
     params_from_tensors,
     reduce_counts,
     reduce_gradients,
@@ -56,7 +57,7 @@ def feed_inputs(feed_messages: DataFrame, feed: str | None = None) -> DataFrame:
 
 def stored_weights(checkpoint_tensors: DataFrame, model_name: str = DEFAULT_MODEL, tag: str = DEFAULT_TAG):
     """Validated weights of a tag as NumPy arrays (parameter-sized, collected once)."""
-    return params_from_tensors(load_checkpoint(checkpoint_tensors, model_name, tag))
+    return params_from_chunks(parameter_chunks(checkpoint_tensors, model_name, tag))
 
 
 def first_message(inputs: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def evaluate_glyph_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def gradient_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt = _ckpt(spark, data_dir)
     chunks = parameter_chunks(ckpt, DEFAULT_MODEL, DEFAULT_TAG)
-    params = params_from_tensors(tensors_from_chunks(chunks))
+    params = params_from_chunks(chunks)
     batch = first_message(feed_inputs(_feed(spark, data_dir), "train"))
     return gradient_table(batch, params, chunks.select("tensor", "chunk", "shape"))
 
@@ -164,7 +165,7 @@ def _field(name: str):
 def adam_update(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt = _ckpt(spark, data_dir)
     chunks = parameter_chunks(ckpt, DEFAULT_MODEL, DEFAULT_TAG)
-    params = params_from_tensors(tensors_from_chunks(chunks))
+    params = params_from_chunks(chunks)
     batch = first_message(feed_inputs(_feed(spark, data_dir), "train"))
     updated = adam_first_step(chunks, reduce_gradients(training_pass(batch, params)))
     parts = updated.groupBy("tensor").agg(F.array_sort(F.collect_list(F.struct("chunk", "value", "m", "v"))).alias("p"))
@@ -178,7 +179,7 @@ def train_one_step_result(spark: SparkSession, data_dir: str, output_dir: str |
     """One step on the first train message: metrics before the update; the updated table is written when asked."""
     ckpt = _ckpt(spark, data_dir)
     chunks = parameter_chunks(ckpt, DEFAULT_MODEL, DEFAULT_TAG)
-    params = params_from_tensors(tensors_from_chunks(chunks))
+    params = params_from_chunks(chunks)
     batch = first_message(feed_inputs(_feed(spark, data_dir), "train"))
     passed = training_pass(batch, params)
     metrics = metrics_from_counts(reduce_counts(passed), [])

@@ -69,7 +69,7 @@ def test_publish_parse_round_trip(files):
     assert [b["n"] for b in batches] == [4, 4, 4, 2]
     # Folder order is by code point: # $ & 0 @ A O.
     assert batches[0]["labels"] == [36, 36, 37, 37]
-    assert '"label": 36}' in batches[0]["value"]
+    assert '"label":36}' in batches[0]["value"] and batches[0]["value"].startswith('{"0":{"feature0":')
     same = glyphs.roundtrip(samples, batch_size=4).collect()
     assert len(same) == 14 and all(r["same"] for r in same)
 
