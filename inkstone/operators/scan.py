@@ -133,6 +133,8 @@ def ordered_scan(
         "*",
         *[F.col(c).isNull().alias(f"_scan_null_{c}") for c in dict.fromkeys([*sum_cols, *floats])],
     )
+    # Range partitioning samples its input before the shuffle, so the input is kept to be computed only once.
+    marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = marked.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
     fields = list(ranged.schema.fields)
     fields.append(T.StructField(_RANK, T.LongType()))
@@ -147,6 +149,8 @@ def ordered_scan(
     fields.append(T.StructField(_PID, T.IntegerType()))
     local = ranged.mapInPandas(_local_scan(keys, lead_col, sum_cols, lead_col is not None), T.StructType(fields))
     local = local.persist(StorageLevel.MEMORY_AND_DISK)
+    local.count()
+    marked.unpersist()
 
     # One row per (task, group): how much each slice adds, and where the group continues.
     aggs = [F.max(_RANK).alias("_t_rank")]
