@@ -369,17 +369,19 @@ def gradient_step(
     spread_df = df.select(input_col, label_col)
     if spread:
         spread_df = spread_df.repartition(spark.sparkContext.defaultParallelism)
-    rows = reduce_pass(training_pass(spread_df, params, model, input_col, label_col)).collect()
+    rows = reduce_pass(training_pass(spread_df, params, model, input_col, label_col)).toPandas()
     shapes = dict(model.tensors)
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     found = []
-    for row in rows:
-        if row["kind"] == "g":
-            start = row["chunk"] * CHUNK_SIZE
-            vec = np.asarray(row["vec"])
-            flat[row["tensor"]][start : start + vec.size] = vec
+    for kind, tensor, chunk, vec, n, label, prediction, loss_sum in rows[
+        ["kind", "tensor", "chunk", "vec", "n", "label", "prediction", "loss_sum"]
+    ].itertuples(index=False):
+        if kind == "g":
+            start = int(chunk) * CHUNK_SIZE
+            vec = np.asarray(vec, dtype=np.float64)
+            flat[tensor][start : start + vec.size] = vec
         else:
-            found.append((row["label"], row["prediction"], row["n"], row["loss_sum"]))
+            found.append((int(label), int(prediction), int(n), float(loss_sum)))
     gradient = {name: flat[name].reshape(shape) for name, shape in shapes.items()}
     return gradient, metrics_from_cells(found)
 
