@@ -129,6 +129,20 @@ def denormalize_bytes(values: Column, mean: float = 0.0, std: float = 1.0) -> Co
     )
 
 
+def to_vector(values: Column) -> Column:
+    """A pixel array as an MLlib dense vector, for MLlib estimators."""
+    from pyspark.ml.functions import array_to_vector
+
+    return array_to_vector(values)
+
+
+def from_vector(vector: Column) -> Column:
+    """An MLlib vector back to ``array<double>``."""
+    from pyspark.ml.functions import vector_to_array
+
+    return vector_to_array(vector)
+
+
 def resize_udf(out_h: int = 32, out_w: int = 32):
     """Pandas UDF ``(pixels, height, width, channels) -> array<int>`` resizing each image to ``out_h x out_w``."""
 
