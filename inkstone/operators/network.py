@@ -13,51 +13,69 @@ Any object with the same three methods (``init_parameters``, ``forward``, ``loss
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from inkstone.functions.layout import TENSORS
 
 Params = dict[str, np.ndarray]
 
 
-def conv2d(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """3x3 convolution with zero padding 1: ``x (B, C, H, W)`` -> ``(B, O, H, W)``; also returns the im2col."""
-    bsz, c, h, wd = x.shape
+def conv_nhwc(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """3x3 convolution with zero padding 1 on ``x (B, H, W, C)`` -> ``(B, H, W, O)``; also returns the im2col.
+
+    Activations stay channels-last so the im2col and the output need no transposes; column ``c * 9 + u * 3 + v``
+    of the im2col matches weight ``w[o, c, u, v]``.
+    """
+    bsz, h, wd, c = x.shape
     o = w.shape[0]
-    padded = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
-    windows = sliding_window_view(padded, (3, 3), axis=(2, 3))  # (B, C, H, W, 3, 3)
-    cols = np.ascontiguousarray(windows.transpose(0, 2, 3, 1, 4, 5)).reshape(bsz * h * wd, c * 9)
+    padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    cols = np.empty((bsz, h, wd, c, 9))
+    for u in range(3):
+        for v in range(3):
+            cols[..., u * 3 + v] = padded[:, u : u + h, v : v + wd, :]
+    cols = cols.reshape(bsz * h * wd, c * 9)
     out = cols @ w.reshape(o, c * 9).T + b
-    return out.reshape(bsz, h, wd, o).transpose(0, 3, 1, 2), cols
+    return out.reshape(bsz, h, wd, o), cols
 
 
-def conv2d_backward(dout: np.ndarray, cols: np.ndarray, w: np.ndarray, in_shape) -> tuple:
-    bsz, c, h, wd = in_shape
+def conv_nhwc_backward(dout: np.ndarray, cols: np.ndarray, w: np.ndarray, in_shape, need_input: bool = True):
+    bsz, h, wd, c = in_shape
     o = w.shape[0]
-    d = dout.transpose(0, 2, 3, 1).reshape(bsz * h * wd, o)
+    d = dout.reshape(bsz * h * wd, o)
     dw = (d.T @ cols).reshape(w.shape)
     db = d.sum(axis=0)
-    dcols = (d @ w.reshape(o, c * 9)).reshape(bsz, h, wd, c, 3, 3)
-    dpad = np.zeros((bsz, c, h + 2, wd + 2))
+    if not need_input:
+        return dw, db, None
+    dcols = (d @ w.reshape(o, c * 9)).reshape(bsz, h, wd, c, 9)
+    dpad = np.zeros((bsz, h + 2, wd + 2, c))
     for u in range(3):
         for v in range(3):
-            dpad[:, :, u : u + h, v : v + wd] += dcols[:, :, :, :, u, v].transpose(0, 3, 1, 2)
-    return dw, db, dpad[:, :, 1:-1, 1:-1]
+            dpad[:, u : u + h, v : v + wd, :] += dcols[..., u * 3 + v]
+    return dw, db, dpad[:, 1:-1, 1:-1, :]
+
+
+def conv2d(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same convolution on ``x (B, C, H, W)`` -> ``(B, O, H, W)``."""
+    out, cols = conv_nhwc(x.transpose(0, 2, 3, 1), w, b)
+    return out.transpose(0, 3, 1, 2), cols
 
 
 def maxpool2(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """2 x 2 max-pool, stride 2; returns the output and the index (0-3) of the first maximum per window."""
-    bsz, c, h, w = x.shape
-    win = x.reshape(bsz, c, h // 2, 2, w // 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(bsz, c, h // 2, w // 2, 4)
-    idx = win.argmax(axis=-1)
-    return np.take_along_axis(win, idx[..., None], axis=-1)[..., 0], idx
+    """2 x 2 max-pool, stride 2, on ``(B, H, W, C)``; returns the output and, per window, the index (0-3, in
+    row-major order inside the window) of its first maximum."""
+    a, b = x[:, 0::2, 0::2], x[:, 0::2, 1::2]
+    c, d = x[:, 1::2, 0::2], x[:, 1::2, 1::2]
+    top = np.maximum(np.maximum(a, b), np.maximum(c, d))
+    idx = np.where(a == top, 0, np.where(b == top, 1, np.where(c == top, 2, 3)))
+    return top, idx
 
 
 def maxpool2_backward(dout: np.ndarray, idx: np.ndarray, in_shape) -> np.ndarray:
-    bsz, c, h, w = in_shape
-    win = np.zeros((bsz, c, h // 2, w // 2, 4))
-    np.put_along_axis(win, idx[..., None], dout[..., None], axis=-1)
-    return win.reshape(bsz, c, h // 2, w // 2, 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(bsz, c, h, w)
+    dx = np.zeros(in_shape)
+    dx[:, 0::2, 0::2] = dout * (idx == 0)
+    dx[:, 0::2, 1::2] = dout * (idx == 1)
+    dx[:, 1::2, 0::2] = dout * (idx == 2)
+    dx[:, 1::2, 1::2] = dout * (idx == 3)
+    return dx
 
 
 def log_softmax_parts(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,33 +109,35 @@ class GlyphCNN:
         return params
 
     def _forward(self, p: Params, x: np.ndarray):
-        x = x.reshape(-1, 1, self.size, self.size)
-        z1, cols1 = conv2d(x, p["conv1.weight"], p["conv1.bias"])
+        x = x.reshape(-1, self.size, self.size, 1)
+        z1, cols1 = conv_nhwc(x, p["conv1.weight"], p["conv1.bias"])
         a1 = np.maximum(z1, 0.0)
         p1, i1 = maxpool2(a1)
-        z2, cols2 = conv2d(p1, p["conv2.weight"], p["conv2.bias"])
+        z2, cols2 = conv_nhwc(p1, p["conv2.weight"], p["conv2.bias"])
         a2 = np.maximum(z2, 0.0)
         p2, i2 = maxpool2(a2)
-        f = p2.reshape(len(x), -1)
+        f = p2.transpose(0, 3, 1, 2).reshape(len(x), -1)  # flatten in (channel, row, column) order
         h = f @ p["fc1.weight"].T + p["fc1.bias"]
         hr = np.maximum(h, 0.0)
         logits = hr @ p["fc2.weight"].T + p["fc2.bias"]
-        return logits, (x, z1, cols1, a1, i1, p1, z2, cols2, a2, i2, f, h, hr)
+        return logits, (x, z1, cols1, a1, i1, p1, z2, cols2, a2, i2, p2, f, h, hr)
 
     def forward(self, p: Params, x: np.ndarray) -> np.ndarray:
         return self._forward(p, x)[0]
 
     def conv1_maps(self, p: Params, x: np.ndarray) -> np.ndarray:
         """First-layer convolution output before ReLU, ``(B, 32, size, size)``."""
-        return conv2d(x.reshape(-1, 1, self.size, self.size), p["conv1.weight"], p["conv1.bias"])[0]
+        z1, _ = conv_nhwc(x.reshape(-1, self.size, self.size, 1), p["conv1.weight"], p["conv1.bias"])
+        return z1.transpose(0, 3, 1, 2)
 
     def block1(self, p: Params, x: np.ndarray) -> np.ndarray:
         """conv1, ReLU, max-pool: ``(B, 32, size / 2, size / 2)``."""
-        return maxpool2(np.maximum(self.conv1_maps(p, x), 0.0))[0]
+        z1, _ = conv_nhwc(x.reshape(-1, self.size, self.size, 1), p["conv1.weight"], p["conv1.bias"])
+        return maxpool2(np.maximum(z1, 0.0))[0].transpose(0, 3, 1, 2)
 
     def loss_and_gradients(self, p: Params, x: np.ndarray, labels: np.ndarray):
         """Logits, per-sample losses and the gradient of the *summed* loss for every tensor."""
-        logits, (x, z1, cols1, a1, i1, p1, z2, cols2, a2, i2, f, h, hr) = self._forward(p, x)
+        logits, (x, z1, cols1, a1, i1, p1, z2, cols2, a2, i2, p2, f, h, hr) = self._forward(p, x)
         shifted, lse = log_softmax_parts(logits)
         losses = lse[:, 0] - shifted[np.arange(len(labels)), labels]
         dlogits = np.exp(shifted - lse)
@@ -126,21 +146,17 @@ class GlyphCNN:
         dh = (dlogits @ p["fc2.weight"]) * (h > 0)
         g["fc1.weight"] = dh.T @ f
         g["fc1.bias"] = dh.sum(axis=0)
-        dp2 = (dh @ p["fc1.weight"]).reshape(p2_shape(p1, self))
-        da2 = maxpool2_backward(dp2, i2, a2.shape)
-        dz2 = da2 * (z2 > 0)
-        g["conv2.weight"], g["conv2.bias"], dp1 = conv2d_backward(dz2, cols2, p["conv2.weight"], p1.shape)
-        da1 = maxpool2_backward(dp1, i1, a1.shape)
-        dz1 = da1 * (z1 > 0)
-        g["conv1.weight"], g["conv1.bias"], _ = conv2d_backward(dz1, cols1, p["conv1.weight"], x.shape)
+        bsz, ph, pw, pc = p2.shape
+        dp2 = (dh @ p["fc1.weight"]).reshape(bsz, pc, ph, pw).transpose(0, 2, 3, 1)
+        dz2 = maxpool2_backward(dp2, i2, a2.shape) * (z2 > 0)
+        g["conv2.weight"], g["conv2.bias"], dp1 = conv_nhwc_backward(dz2, cols2, p["conv2.weight"], p1.shape)
+        dz1 = maxpool2_backward(dp1, i1, a1.shape) * (z1 > 0)
+        g["conv1.weight"], g["conv1.bias"], _ = conv_nhwc_backward(
+            dz1, cols1, p["conv1.weight"], x.shape, need_input=False
+        )
         return logits, losses, g
 
 
-def p2_shape(p1: np.ndarray, model: GlyphCNN):
-    bsz = p1.shape[0]
-    return (bsz, 64, model.size // 4, model.size // 4)
-
-
 class SoftmaxRegression:
     """A one-layer model (``W x + b``) that plugs into the same jobs, as an example of a user model."""
 
