@@ -51,7 +51,7 @@ def inventory(checkpoint_tensors: DataFrame, tensors=TENSORS) -> DataFrame:
     return (
         checked.groupBy("model_name", "tag")
         .agg(
-            F.count_distinct("tensor").alias("tensors"),
+            F.size(F.collect_set("tensor")).alias("tensors"),
             F.count(F.lit(1)).alias("chunks"),
             F.sum("length").alias("parameters"),
             F.sum(F.col("ok").cast("int")).alias("ok_chunks"),

@@ -17,13 +17,12 @@ from inkstone.operators.model_jobs import (
     block1_features,
     conv1_feature_maps,
     params_from_chunks,
-    params_from_tensors,
     reduce_counts,
     reduce_gradients,
     score,
     training_pass,
 )
-from inkstone.plans.checkpoints import DEFAULT_MODEL, DEFAULT_TAG, load_checkpoint, parameter_chunks, tensors_from_chunks
+from inkstone.plans.checkpoints import DEFAULT_MODEL, DEFAULT_TAG, parameter_chunks, tensors_from_chunks
 from inkstone.plans.feed import valid_samples
 from inkstone.plans.glyphs import glyph_samples
 from inkstone.sources.tables import read_table
