@@ -28,7 +28,7 @@ def conv_nhwc(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
     bsz, h, wd, c = x.shape
     o = w.shape[0]
     padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
-    cols = np.empty((bsz, h, wd, c, 9))
+    cols = np.empty((bsz, h, wd, c, 9), dtype=x.dtype)
     for u in range(3):
         for v in range(3):
             cols[..., u * 3 + v] = padded[:, u : u + h, v : v + wd, :]
@@ -46,7 +46,7 @@ def conv_nhwc_backward(dout: np.ndarray, cols: np.ndarray, w: np.ndarray, in_sha
     if not need_input:
         return dw, db, None
     dcols = (d @ w.reshape(o, c * 9)).reshape(bsz, h, wd, c, 9)
-    dpad = np.zeros((bsz, h + 2, wd + 2, c))
+    dpad = np.zeros((bsz, h + 2, wd + 2, c), dtype=dout.dtype)
     for u in range(3):
         for v in range(3):
             dpad[:, u : u + h, v : v + wd, :] += dcols[..., u * 3 + v]
@@ -70,7 +70,7 @@ def maxpool2(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def maxpool2_backward(dout: np.ndarray, idx: np.ndarray, in_shape) -> np.ndarray:
-    dx = np.zeros(in_shape)
+    dx = np.zeros(in_shape, dtype=dout.dtype)
     dx[:, 0::2, 0::2] = dout * (idx == 0)
     dx[:, 0::2, 1::2] = dout * (idx == 1)
     dx[:, 1::2, 0::2] = dout * (idx == 2)
@@ -91,12 +91,28 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 class GlyphCNN:
-    """The 39-class glyph network on ``size x size`` single-channel inputs."""
+    """The 39-class glyph network on ``size x size`` single-channel inputs.
+
+    ``dtype=np.float32`` halves the arithmetic cost at about 1e-6 relative error; the default float64 keeps
+    results reproducible to the last digit. Gradients are always returned in float64.
+    """
 
     tensors = TENSORS
 
-    def __init__(self, size: int = 32):
+    def __init__(self, size: int = 32, dtype=np.float64):
         self.size = size
+        self.dtype = np.dtype(dtype)
+        self._cast_cache: tuple[int, Params] | None = None
+
+    def __getstate__(self):
+        return {"size": self.size, "dtype": self.dtype, "_cast_cache": None}
+
+    def _cast(self, p: Params) -> Params:
+        if self.dtype == np.float64:
+            return p
+        if self._cast_cache is None or self._cast_cache[0] != id(p):
+            self._cast_cache = (id(p), {k: np.asarray(v, dtype=self.dtype) for k, v in p.items()})
+        return self._cast_cache[1]
 
     def init_parameters(self, seed: int) -> Params:
         """Uniform in +-1/sqrt(fan_in), drawn from a seeded generator per tensor."""
@@ -109,7 +125,8 @@ class GlyphCNN:
         return params
 
     def _forward(self, p: Params, x: np.ndarray):
-        x = x.reshape(-1, self.size, self.size, 1)
+        p = self._cast(p)
+        x = np.asarray(x, dtype=self.dtype).reshape(-1, self.size, self.size, 1)
         z1, cols1 = conv_nhwc(x, p["conv1.weight"], p["conv1.bias"])
         a1 = np.maximum(z1, 0.0)
         p1, i1 = maxpool2(a1)
@@ -123,7 +140,7 @@ class GlyphCNN:
         return logits, (x, z1, cols1, a1, i1, p1, z2, cols2, a2, i2, p2, f, h, hr)
 
     def forward(self, p: Params, x: np.ndarray) -> np.ndarray:
-        return self._forward(p, x)[0]
+        return self._forward(p, x)[0].astype(np.float64)
 
     def conv1_maps(self, p: Params, x: np.ndarray) -> np.ndarray:
         """First-layer convolution output before ReLU, ``(B, 32, size, size)``."""
@@ -138,6 +155,7 @@ class GlyphCNN:
     def loss_and_gradients(self, p: Params, x: np.ndarray, labels: np.ndarray):
         """Logits, per-sample losses and the gradient of the *summed* loss for every tensor."""
         logits, (x, z1, cols1, a1, i1, p1, z2, cols2, a2, i2, p2, f, h, hr) = self._forward(p, x)
+        p = self._cast(p)
         shifted, lse = log_softmax_parts(logits)
         losses = lse[:, 0] - shifted[np.arange(len(labels)), labels]
         dlogits = np.exp(shifted - lse)
@@ -154,7 +172,8 @@ class GlyphCNN:
         g["conv1.weight"], g["conv1.bias"], _ = conv_nhwc_backward(
             dz1, cols1, p["conv1.weight"], x.shape, need_input=False
         )
-        return logits, losses, g
+        g = {k: np.asarray(v, dtype=np.float64) for k, v in g.items()}
+        return logits.astype(np.float64), losses.astype(np.float64), g
 
 
 class SoftmaxRegression:

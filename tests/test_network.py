@@ -128,3 +128,17 @@ def test_user_model_plugs_in(spark):
     grads, metrics = gradient_step(batch(spark, 10), p, model)
     assert set(grads) == {"dense.weight", "dense.bias"} and metrics["n"] == 10
     assert score(batch(spark, 3), p, model).where(F.col("prediction").isNull()).count() == 0
+
+
+def test_float32_network_stays_close():
+    rng = np.random.default_rng(4)
+    wide, narrow = GlyphCNN(), GlyphCNN(dtype=np.float32)
+    p = wide.init_parameters(6)
+    x = rng.uniform(-1, 1, size=(5, 1024))
+    y = np.array([1, 2, 3, 4, 5])
+    a, la, ga = wide.loss_and_gradients(p, x, y)
+    b, lb, gb = narrow.loss_and_gradients(p, x, y)
+    assert np.allclose(a, b, rtol=1e-4, atol=1e-5) and np.allclose(la, lb, rtol=1e-4)
+    for name in ga:
+        assert gb[name].dtype == np.float64
+        assert np.allclose(ga[name], gb[name], rtol=1e-3, atol=1e-6)
