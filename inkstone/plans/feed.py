@@ -21,6 +21,7 @@ from inkstone.sources.tables import read_table
 
 FEATURES = 1024
 MESSAGE_SCHEMA = "map<string, map<string, double>>"
+TEXT_SCHEMA = "map<string, map<string, string>>"
 DEFAULT_MEAN = (0.5,)
 DEFAULT_STD = (0.5,)
 
@@ -54,7 +55,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The parse sits inside a one-element generator so that Catalyst cannot copy ``from_json`` into every filter
     and projection above it: each line is parsed exactly once.
     """
-    parsed = F.from_json(F.col("value"), MESSAGE_SCHEMA)
+    typed = F.from_json(F.col("value"), MESSAGE_SCHEMA)
+    # A line whose samples hold a non-number (a string, an object) fails the typed parse as a whole; reading it
+    # again with text values keeps the line and turns each such value into null, which rejects that sample only.
+    as_text = F.transform_values(
+        F.from_json(F.col("value"), TEXT_SCHEMA),
+        lambda _, sample: F.transform_values(sample, lambda _k, x: x.try_cast("double")),
+    )
+    parsed = F.coalesce(typed, as_text)
     once = lines.select("msg_id", "feed", "sent_at", F.inline(F.array(F.struct(parsed.alias("parsed")))))
     return once.withColumn("line_reason", line_reason(F.col("parsed")))
 
