@@ -64,6 +64,40 @@ def _decode_batch(content: pd.Series) -> pd.DataFrame:
 decode_image = F.pandas_udf(_decode_batch, DECODED).asNondeterministic()
 
 
+def gray_array(pixels: np.ndarray, channels: int) -> np.ndarray:
+    """NumPy form of ``to_gray`` on one HWC image: the same integer luma rule."""
+    if channels == 1:
+        return pixels
+    img = pixels.reshape(-1, channels).astype(np.int64)
+    if channels == 2:
+        return img[:, 0]
+    return (LUMA_R * img[:, 0] + LUMA_G * img[:, 1] + LUMA_B * img[:, 2] + LUMA_ROUND) >> LUMA_SHIFT
+
+
+SAMPLE = T.StructType([T.StructField("pixels", T.ArrayType(T.DoubleType())), T.StructField("error", T.StringType())])
+
+
+def sample_udf(size: int = 32):
+    """Pandas UDF from PNG bytes to a ``size x size`` gray sample in [0, 1], or an ``error``: decoding, the luma
+    rule, bicubic resizing and scaling in one pass over each Arrow batch."""
+
+    def run(content: pd.Series) -> pd.DataFrame:
+        pixels, errors = [], []
+        for data in content:
+            try:
+                h, w, c, px = decode_png(data)
+            except PngError as exc:
+                pixels.append(None)
+                errors.append(str(exc))
+                continue
+            gray = gray_array(px, c)
+            pixels.append(resize_image(gray, h, w, 1, size, size) / 255.0)
+            errors.append(None)
+        return pd.DataFrame({"pixels": pixels, "error": errors})
+
+    return F.pandas_udf(run, SAMPLE).asNondeterministic()
+
+
 def to_gray(pixels: Column, channels: Column) -> Column:
     """8-bit gray: 1 channel as is, 2 channels the first, 3 or 4 channels by the integer luma rule."""
     n = F.size(pixels) / channels

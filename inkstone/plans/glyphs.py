@@ -19,7 +19,7 @@ from inkstone.functions.pixels import (
     hwc_to_chw,
     normalize,
     resize_udf,
-    scale_unit,
+    sample_udf,
     to_gray,
 )
 from inkstone.operators.partitioning import spread
@@ -102,12 +102,16 @@ def normalized_images(decoded: DataFrame, mean: Sequence[float] = (0.5,), std: S
 
 
 def glyph_samples(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
-    """Known-folder images as ``path, split, folder, label, pixels``: gray, resized to size x size, / 255."""
-    resize = resize_udf(size, size)
-    known = labelled_files(files.select("path", "content"))
-    gray = gray_images(decoded_images(known))
-    resized = resize(F.col("gray"), F.col("height"), F.col("width"), F.lit(1))
-    return gray.select("path", "split", "folder", "label", scale_unit(resized).alias("pixels"))
+    """Known-folder images as ``path, split, folder, label, pixels``: gray, resized to size x size, / 255.
+
+    Folder filtering runs before any decoding; decoding, the luma rule, resizing and scaling then run as one
+    Arrow-batched pass per image, the same arithmetic as ``decoded_images``, ``gray_images`` and the resize UDF.
+    """
+    known = spread(labelled_files(files.select("path", "content")))
+    sampled = known.select("path", "split", "folder", "label", sample_udf(size)(F.col("content")).alias("s"))
+    return sampled.where(F.col("s.error").isNull()).select(
+        "path", "split", "folder", "label", F.col("s.pixels").alias("pixels")
+    )
 
 
 def balance(samples: DataFrame) -> DataFrame:

@@ -78,3 +78,13 @@ def test_epoch_expansion(files):
     samples = glyphs.glyph_samples(files).where(F.col("split") == "train")
     rows = glyphs.repeat_epochs(glyphs.feed_batches(samples, batch_size=4), 3).collect()
     assert sorted((r["epoch"], r["batch_id"]) for r in rows) == [(e, b) for e in range(3) for b in range(4)]
+
+
+def test_fused_sample_path_equals_the_composed_steps(files):
+    from inkstone.functions.pixels import resize_udf, scale_unit
+
+    fused = {r["path"]: r["pixels"] for r in glyphs.glyph_samples(files).collect()}
+    gray = glyphs.gray_images(glyphs.decoded_images(glyphs.labelled_files(files.select("path", "content"))))
+    resized = resize_udf(32, 32)(F.col("gray"), F.col("height"), F.col("width"), F.lit(1))
+    composed = {r["path"]: r["p"] for r in gray.select("path", scale_unit(resized).alias("p")).collect()}
+    assert fused == composed
