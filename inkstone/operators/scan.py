@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 
 from inkstone.session import ship_package
 
+# Inputs the optimizer estimates below this size are scanned with plain window functions: with the whole
+# input this small, one task per group costs less than the distributed scan's extra jobs.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
 _PID = "_scan_pid"
 _RANK = "_scan_rank"
 
@@ -94,6 +98,27 @@ def _local_scan(keys, order_col, sum_cols, with_lead):
     return scan
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound for scans, filters and aggregates; unknown
+    inputs such as Python stages count as huge)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _window_scan(df, keys, order, rank, means, totals, lead):
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [F.col(c) for c in df.columns]
+    if rank:
+        cols.append(F.row_number().over(w).cast("long").alias(rank))
+    for src, name in totals.items():
+        cols.append(F.sum(F.col(src).cast("double")).over(upto).alias(name))
+    for src, name in means.items():
+        cols.append(F.avg(F.col(src).cast("double")).over(upto).alias(name))
+    if lead:
+        cols.append(F.lead(F.col(order[0]).cast("long")).over(w).alias(lead))
+    return df.select(*cols)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -105,6 +130,7 @@ def ordered_scan(
     totals: dict[str, str] | None = None,
     lead: str | None = None,
     partitions: int | None = None,
+    small_input_bytes: int = SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """Add ordered-group columns to ``df``.
 
@@ -115,6 +141,9 @@ def ordered_scan(
     - ``totals``: ``{source: output}`` running sum (nulls skipped, NaN propagates).
     - ``lead``: name of a column holding the next row's value of the first ``order`` column (an integer) in the
       group, null on the group's last row.
+
+    When the optimizer's estimate of ``df`` is at most ``small_input_bytes``, plain window functions give the
+    same columns; pass 0 to always use the distributed scan.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -122,6 +151,8 @@ def ordered_scan(
     order = list(order)
     means = dict(means or {})
     totals = dict(totals or {})
+    if small_input_bytes > 0 and estimated_bytes(df) <= small_input_bytes:
+        return _window_scan(df, keys, order, rank, means, totals, lead)
     sum_cols = list(dict.fromkeys([*sums, *means, *totals]))
     lead_col = order[0] if lead else None
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

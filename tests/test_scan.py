@@ -17,7 +17,9 @@ def test_matches_windows_with_a_hot_key(spark):
         value = None if roll < 0.05 else (float("nan") if roll < 0.06 else rng.random())
         rows.append((key, i, value))
     df = spark.createDataFrame(rows, "k long, t long, v double")
-    got = ordered_scan(df, ["k"], ["t"], rank="r", means={"v": "mv"}, totals={"v": "sv"}, lead="nt", partitions=7)
+    got = ordered_scan(
+        df, ["k"], ["t"], rank="r", means={"v": "mv"}, totals={"v": "sv"}, lead="nt", partitions=7, small_input_bytes=0
+    )
     w = Window.partitionBy("k").orderBy("t")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     want = df.select(
@@ -40,18 +42,32 @@ def test_matches_windows_with_a_hot_key(spark):
 
 def test_nan_and_null_pass_through_unchanged(spark):
     df = spark.createDataFrame([(1, 1, float("nan")), (1, 2, None), (1, 3, 2.0)], "k long, t long, v double")
-    got = {r["t"]: r["v"] for r in ordered_scan(df, ["k"], ["t"], rank="r").collect()}
+    got = {r["t"]: r["v"] for r in ordered_scan(df, ["k"], ["t"], rank="r", small_input_bytes=0).collect()}
     assert got[1] != got[1] and got[2] is None and got[3] == 2.0
 
 
 def test_global_numbering(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("t"))
-    got = ordered_scan(df, [], ["t"], rank="r", partitions=6)
+    got = ordered_scan(df, [], ["t"], rank="r", partitions=6, small_input_bytes=0)
     assert got.where(F.col("r") != F.col("t") + 1).count() == 0
 
 
 def test_result_does_not_depend_on_partition_count(spark):
     df = spark.range(3000).select((F.col("id") % 3).alias("k"), (F.col("id") * 31 % 3000).alias("t"))
-    a = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=2).collect()}
-    b = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=9).collect()}
-    assert a == b
+    a = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=2, small_input_bytes=0).collect()}
+    b = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=9, small_input_bytes=0).collect()}
+    c = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r").collect()}
+    assert a == b == c
+
+
+def test_small_input_window_path_matches_the_distributed_scan(spark):
+    rows = [(i % 4, i, None if i % 7 == 0 else (float("nan") if i == 50 else i / 3)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, t long, v double")
+    kwargs = dict(rank="r", means={"v": "m"}, totals={"v": "s"}, lead="nx")
+
+    def rows_of(frame):
+        return {(r["k"], r["t"]): (r["r"], r["nx"], repr(r["m"]), repr(r["s"])) for r in frame.collect()}
+
+    small = ordered_scan(df, ["k"], ["t"], **kwargs)
+    wide = ordered_scan(df, ["k"], ["t"], small_input_bytes=0, **kwargs)
+    assert rows_of(small) == rows_of(wide)
