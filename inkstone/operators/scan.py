@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 
 from inkstone.session import ship_package
 
-# Inputs the optimizer estimates below this size are scanned with plain window functions: with the whole
-# input this small, one task per group costs less than the distributed scan's extra jobs.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
+# Grouped inputs the optimizer estimates below this size are scanned with plain window functions: with the
+# whole input this small, one task per group costs less than the distributed scan's extra jobs. Estimates
+# undercount array columns, hence the low bound; a global numbering (no keys) always uses the distributed scan,
+# since a window without keys runs in one task.
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
 _PID = "_scan_pid"
 _RANK = "_scan_rank"
@@ -142,8 +144,8 @@ def ordered_scan(
     - ``lead``: name of a column holding the next row's value of the first ``order`` column (an integer) in the
       group, null on the group's last row.
 
-    When the optimizer's estimate of ``df`` is at most ``small_input_bytes``, plain window functions give the
-    same columns; pass 0 to always use the distributed scan.
+    With ``keys`` and an optimizer estimate of ``df`` of at most ``small_input_bytes``, plain window functions
+    give the same columns; pass 0 to always use the distributed scan.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -151,7 +153,7 @@ def ordered_scan(
     order = list(order)
     means = dict(means or {})
     totals = dict(totals or {})
-    if small_input_bytes > 0 and estimated_bytes(df) <= small_input_bytes:
+    if keys and small_input_bytes > 0 and estimated_bytes(df) <= small_input_bytes:
         return _window_scan(df, keys, order, rank, means, totals, lead)
     sum_cols = list(dict.fromkeys([*sums, *means, *totals]))
     lead_col = order[0] if lead else None
