@@ -101,13 +101,18 @@ def normalized_images(decoded: DataFrame, mean: Sequence[float] = (0.5,), std: S
     return shape_check(decoded).where(F.col("valid")).select("path", "height", "width", "channels", expr.alias("values"))
 
 
-def glyph_samples(files: DataFrame, size: int = IMAGE_SIZE) -> DataFrame:
+def glyph_samples(files: DataFrame, size: int = IMAGE_SIZE, split: str | None = None) -> DataFrame:
     """Known-folder images as ``path, split, folder, label, pixels``: gray, resized to size x size, / 255.
 
-    Folder filtering runs before any decoding; decoding, the luma rule, resizing and scaling then run as one
-    Arrow-batched pass per image, the same arithmetic as ``decoded_images``, ``gray_images`` and the resize UDF.
+    Folder (and, when given, ``split``) filtering runs before any decoding; pass ``split`` rather than filtering
+    the result, since the decoding step keeps later filters above it. Decoding, the luma rule, resizing and
+    scaling then run as one Arrow-batched pass per image, the same arithmetic as ``decoded_images``,
+    ``gray_images`` and the resize UDF.
     """
-    known = spread(labelled_files(files.select("path", "content")))
+    known = labelled_files(files.select("path", "content"))
+    if split is not None:
+        known = known.where(F.col("split") == split)
+    known = spread(known)
     sampled = known.select("path", "split", "folder", "label", sample_udf(size)(F.col("content")).alias("s"))
     return sampled.where(F.col("s.error").isNull()).select(
         "path", "split", "folder", "label", F.col("s.pixels").alias("pixels")
@@ -291,8 +296,7 @@ def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_glyph_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = glyph_samples(_files(spark, data_dir)).where(F.col("split") == "train")
-    return feed_batches(samples)
+    return feed_batches(glyph_samples(_files(spark, data_dir), split="train"))
 
 
 def epoch_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,5 +304,4 @@ def epoch_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_message_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = glyph_samples(_files(spark, data_dir)).where(F.col("split") == "train")
-    return roundtrip(samples)
+    return roundtrip(glyph_samples(_files(spark, data_dir), split="train"))

@@ -143,7 +143,7 @@ def conv_block_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_glyph_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     params = stored_weights(_ckpt(spark, data_dir))
-    samples = glyph_samples(read_table(spark, data_dir, "glyph_files")).where(F.col("split") == "test")
+    samples = glyph_samples(read_table(spark, data_dir, "glyph_files"), split="test")
     inputs = samples.select("path", "label", network_input(F.col("pixels")).alias("values"))
     scored = score(inputs, params)
     return metrics_from_counts(class_counts(scored, []), []).select("n", "accuracy", "loss", "precision", "recall", "f1")

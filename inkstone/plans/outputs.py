@@ -103,7 +103,7 @@ def publish_feed(spark: SparkSession, data_dir: str, out: str, split: str = "tra
     """Feed lines of one split as text, one line per batch in order, plus the unknown-folder report."""
     files = read_table(spark, data_dir, "glyph_files")
     glyphs.unknown_folders(files).write.mode("overwrite").parquet(f"{out}/unknown_folders")
-    samples = glyphs.glyph_samples(files).where(F.col("split") == split)
+    samples = glyphs.glyph_samples(files, split=split)
     glyphs.write_feed_lines(glyphs.feed_batches(samples), f"{out}/lines")
 
 

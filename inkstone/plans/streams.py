@@ -113,12 +113,14 @@ def train_batch_glyph_folder(spark: SparkSession, data_dir: str, epochs: int = 1
     Normalize(0.5, 0.5) applied to the 8-bit values, i.e. ``(gray / 255 - 0.5) / 0.5``, inputs in [-1, 1].
     """
     out = run_folder(spark, "train_batch_glyph_folder")
-    samples = glyph_samples(read_table(spark, data_dir, "glyph_files"))
-    inputs = samples.select(
-        F.col("path").alias("sample"), "split", "label", network_input_unit(F.col("pixels")).alias("values")
-    )
-    train = inputs.where(F.col("split") == "train")
-    test = inputs.where(F.col("split") == "test")
+    files = read_table(spark, data_dir, "glyph_files")
+
+    def inputs(split: str) -> DataFrame:
+        samples = glyph_samples(files, split=split)
+        return samples.select(F.col("path").alias("sample"), "label", network_input_unit(F.col("pixels")).alias("values"))
+
+    train = inputs("train")
+    test = inputs("test")
     rows = list(
         train_in_batches(train, test, init_parameters(spark), TrainSettings(), epochs, SHUFFLE_SEED, output_dir=out)
     )
