@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +26,17 @@ from inkstone.session import ship_package
 ROWS_PER_CALL = 128
 
 
+def _arrow_frame(df: DataFrame) -> pd.DataFrame:
+    """Collect a small (parameter-sized) result through Arrow, whatever the session's Arrow setting."""
+    return df.toArrow().to_pandas()
+
+
 def params_from_tensors(tensor_rows: DataFrame, model=None) -> Params:
     """Collect a per-tensor table (``tensor, shape, values``) into NumPy arrays on the driver (through Arrow)."""
     model = model or GlyphCNN()
     shapes = dict(model.tensors)
     out = {}
-    for tensor, values in tensor_rows.select("tensor", "values").toPandas().itertuples(index=False):
+    for tensor, values in _arrow_frame(tensor_rows.select("tensor", "values")).itertuples(index=False):
         out[tensor] = np.asarray(values, dtype=np.float64).reshape(shapes[tensor])
     missing = set(shapes) - set(out)
     if missing:
@@ -44,7 +50,7 @@ def params_from_chunks(chunks: DataFrame, model=None, value: str = "value") -> P
     shapes = dict(model.tensors)
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     seen = {name: 0 for name in shapes}
-    for tensor, chunk, vec in chunks.select("tensor", "chunk", value).toPandas().itertuples(index=False):
+    for tensor, chunk, vec in _arrow_frame(chunks.select("tensor", "chunk", value)).itertuples(index=False):
         vec = np.asarray(vec, dtype=np.float64)
         flat[tensor][chunk * CHUNK_SIZE : chunk * CHUNK_SIZE + vec.size] = vec
         seen[tensor] += vec.size
@@ -74,10 +80,15 @@ def params_to_chunks(spark: SparkSession, params: Params, model=None, extra: dic
             cols["chunk"].append(c)
             for k in names:
                 cols[k].append(flat[k][sl])
-    pdf = pd.DataFrame(cols)
-    pdf["chunk"] = pdf["chunk"].astype(np.int32)
-    schema = ", ".join(f"{k} array<double>" for k in names)
-    return spark.createDataFrame(pdf, f"tensor string, shape array<int>, chunk int, {schema}")
+    table = pa.table(
+        {
+            "tensor": pa.array(cols["tensor"], pa.string()),
+            "shape": pa.array(cols["shape"], pa.list_(pa.int32())),
+            "chunk": pa.array(cols["chunk"], pa.int32()),
+            **{k: pa.array(cols[k], pa.list_(pa.float64())) for k in names},
+        }
+    )
+    return spark.createDataFrame(table)
 
 
 def init_parameter_table(spark: SparkSession, seed: int, model=None) -> DataFrame:
@@ -369,7 +380,7 @@ def gradient_step(
     spread_df = df.select(input_col, label_col)
     if spread:
         spread_df = spread_df.repartition(spark.sparkContext.defaultParallelism)
-    rows = reduce_pass(training_pass(spread_df, params, model, input_col, label_col)).toPandas()
+    rows = _arrow_frame(reduce_pass(training_pass(spread_df, params, model, input_col, label_col)))
     shapes = dict(model.tensors)
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     found = []
