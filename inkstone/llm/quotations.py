@@ -60,7 +60,7 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     lines = message_lines(messages)
     texts = lines.groupBy(*_MESSAGE).agg(
         F.collect_list(F.when(F.col("level") == 0, F.struct("line", "body"))).alias("own")
-    ).select(*_MESSAGE, F.trim(_joined("own", "\n")).alias("text"))
+    ).select(*_MESSAGE, F.btrim(_joined("own", "\n"), F.lit(" \t\r\n")).alias("text"))
     said = F.explode(F.array_distinct(F.transform(F.array_append(F.split("text", "\n"), F.col("text")), _digest)))
     first_said = texts.where("text <> ''").select("conv_id", "turn", said.alias("digest")).groupBy("conv_id", "digest").agg(
         F.min("turn").alias("source"))
