@@ -18,8 +18,8 @@ from inkstone.sources.tables import read_table
 
 WINDOW_WORDS = 6
 #: Documents of each class that the model is fitted on at most, and characters of each.
-SAMPLE_DOCUMENTS = 6000
-SAMPLE_CHARACTERS = 20_000
+SAMPLE_DOCUMENTS = 3000
+SAMPLE_CHARACTERS = 10_000
 ORDINARY_WORDS = 2000
 HELD_OUT_FOLDS = 5
 _MARKS = bytes(set(range(33, 127)) - set(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ'"))
@@ -62,8 +62,8 @@ class ToxicityModel:
         return measure
 
 
-def learn_toxicity(sample: Iterable[tuple[int, str]]) -> ToxicityModel:
-    """Fit on ``(label, text)`` pairs, label 1 being toxic.
+def learn_toxicity(sample: Iterable[tuple[int, str]], toxic_share: float = 0.5) -> ToxicityModel:
+    """Fit on ``(label, text)`` pairs, label 1 being toxic; ``toxic_share`` is their share where the model is used.
 
     Half of the texts make the dictionaries. The toxic one holds, after all of the ordinary one, the words that
     toxic texts use far more often; a word counts once for each different word before it, so copies of a text do
@@ -85,7 +85,10 @@ def learn_toxicity(sample: Iterable[tuple[int, str]]) -> ToxicityModel:
     model = ToxicityModel(toxic, ordinary, np.zeros(5))
     measure = model.features()
     rows = texts[1::2] or [(0, b"")]
-    model.weights = fit_logistic(np.array([measure(t) for _, t in rows]), np.array([l for l, _ in rows], dtype=float))
+    labels = np.array([label for label, _ in rows], dtype=float)
+    model.weights = fit_logistic(np.array([measure(text) for _, text in rows]), labels)
+    odds = lambda share: np.log(np.clip(share, 0.001, 0.999) / (1 - np.clip(share, 0.001, 0.999)))
+    model.weights[0] += odds(toxic_share) - odds(labels.mean())
     return model
 
 
@@ -117,9 +120,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on a bounded sample of the labelled documents outside the held-out fold."""
+    """Fit on a bounded sample of the labelled documents outside the held-out fold, and on the share of toxic ones."""
     known = labels.where(F.col("toxic").isin(0, 1) & (fold(F.col("doc_id"), HELD_OUT_FOLDS) != 0)).dropDuplicates(["doc_id"])
-    return learn_toxicity(sample_per_class(known, "toxic", docs, SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS))
+    share = known.agg(F.avg("toxic")).first()[0]
+    return learn_toxicity(sample_per_class(known, "toxic", docs, SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS), share or 0.0)
 
 
 def classify_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
