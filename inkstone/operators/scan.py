@@ -2,123 +2,37 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task, so one hot run or one
 global ordering becomes a straggler. Here the rows are range-partitioned on ``keys + order`` instead, so a big
-group spans many tasks. Each task scans its sorted slice with NumPy; a small table of per-task totals (one row per
-task and group it touches) then gives every slice its starting offsets, and a join adds them back.
+group spans many slices. Windows run within each slice; a small table of per-slice totals (one row per slice and
+group it touches) then gives every slice its starting offsets, and a null-safe join adds them back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from inkstone.session import ship_package
+from inkstone.session import run_folder
 
-# Grouped inputs the optimizer estimates below this size are scanned with plain window functions: with the
-# whole input this small, one task per group costs less than the distributed scan's extra jobs. Estimates
-# undercount array columns, hence the low bound; a global numbering (no keys) always uses the distributed scan,
-# since a window without keys runs in one task.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_SLICE = "_scan_slice"
 
-_PID = "_scan_pid"
-_RANK = "_scan_rank"
 
+def _sliced(df: DataFrame, columns: list[str], slices: int) -> DataFrame:
+    """``df`` with the number of the range of ``columns`` each row falls in, as a written table.
 
-def _local_scan(keys, order_col, sum_cols, with_lead):
-    """Per-task scan over rows already sorted by ``keys + order``; state carries across Arrow batches."""
-
-    def scan(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        carry_rank = 0
-        carry = {c: (0.0, 0, 0) for c in sum_cols}
-        pending = None  # last row of the previous batch, whose lead is not known yet
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            change = np.zeros(n, dtype=bool)
-            change[0] = True
-            for k in keys:
-                col = pdf[k].to_numpy()
-                change[1:] |= col[1:] != col[:-1]
-            first_key = tuple(pdf[k].iloc[0] for k in keys)
-            continues = last_key is not None and first_key == last_key
-            group = np.cumsum(change) - 1
-            head = group == 0
-            starts = np.flatnonzero(change)
-            start_of = starts[group]
-            rank = np.arange(n) - start_of + 1
-            if continues:
-                rank[head] += carry_rank
-            pdf[_RANK] = rank.astype(np.int64)
-            gser = pd.Series(group)
-            for c in sum_cols:
-                valid = ~pdf[f"_scan_null_{c}"].to_numpy(dtype=bool)
-                vals = pdf[c].to_numpy(dtype=np.float64, na_value=np.nan)
-                nan_flag = valid & np.isnan(vals)
-                filled = np.where(valid & ~nan_flag, vals, 0.0)
-                run = pd.Series(filled).groupby(gser).cumsum().to_numpy()
-                nans = pd.Series(nan_flag.astype(np.int64)).groupby(gser).cumsum().to_numpy()
-                cnt = pd.Series(valid.astype(np.int64)).groupby(gser).cumsum().to_numpy()
-                if continues:
-                    s0, n0, c0 = carry[c]
-                    run[head] += s0
-                    nans[head] += n0
-                    cnt[head] += c0
-                pdf[f"_scan_sum_{c}"] = run
-                pdf[f"_scan_nan_{c}"] = nans
-                pdf[f"_scan_cnt_{c}"] = cnt
-                carry[c] = (float(run[-1]), int(nans[-1]), int(cnt[-1]))
-            pdf[_PID] = pid
-            last_key = tuple(pdf[k].iloc[n - 1] for k in keys)
-            carry_rank = int(rank[-1])
-            if with_lead:
-                nxt = pdf[order_col].astype("Int64").shift(-1)
-                nxt[np.r_[change[1:], True]] = pd.NA
-                pdf["_scan_lead"] = nxt
-                if pending is not None:
-                    if continues:
-                        pending["_scan_lead"] = pd.array([int(pdf[order_col].iloc[0])], dtype="Int64")
-                    yield pending
-                pending = pdf.iloc[[n - 1]].copy()
-                if n > 1:
-                    yield pdf.iloc[: n - 1]
-            else:
-                yield pdf
-        if pending is not None:
-            yield pending
-
-    return scan
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound for scans, filters and aggregates; unknown
-    inputs such as Python stages count as huge)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _window_scan(df, keys, order, rank, means, totals, lead):
-    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = [F.col(c) for c in df.columns]
-    if rank:
-        cols.append(F.row_number().over(w).cast("long").alias(rank))
-    for src, name in totals.items():
-        cols.append(F.sum(F.col(src).cast("double")).over(upto).alias(name))
-    for src, name in means.items():
-        cols.append(F.avg(F.col(src).cast("double")).over(upto).alias(name))
-    if lead:
-        cols.append(F.lead(F.col(order[0]).cast("long")).over(w).alias(lead))
-    return df.select(*cols)
+    The ranges come from a sample, so they are drawn once and kept with the rows: every later read sees the same
+    slices, also after an executor is lost. The input is cached only while it is sampled and written.
+    """
+    path = f"{run_folder(df.sparkSession, 'ordered-scan')}/slices"
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        held.repartitionByRange(slices, *columns).withColumn(_SLICE, F.spark_partition_id()).write.parquet(path)
+        schema = held.withColumn(_SLICE, F.lit(0)).schema
+    finally:
+        held.unpersist()
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def ordered_scan(
@@ -127,112 +41,65 @@ def ordered_scan(
     order: Sequence[str],
     *,
     rank: str | None = None,
-    sums: Sequence[str] = (),
     means: dict[str, str] | None = None,
     totals: dict[str, str] | None = None,
     lead: str | None = None,
     partitions: int | None = None,
-    small_input_bytes: int = SMALL_INPUT_BYTES,
 ) -> DataFrame:
-    """Add ordered-group columns to ``df``.
+    """Add ordered-group columns to ``df``; every row is kept, rows with null keys form groups of their own.
 
     - ``rank``: name of a 1-based row number within each ``keys`` group in ``order`` (``keys`` may be empty for
       one global numbering). Ties in ``order`` are broken arbitrarily, so give a unique order for stable ranks.
     - ``means``: ``{source: output}`` running mean of ``source`` over rows 1..this; nulls are skipped and a NaN
       makes this and every later mean NaN.
     - ``totals``: ``{source: output}`` running sum (nulls skipped, NaN propagates).
-    - ``lead``: name of a column holding the next row's value of the first ``order`` column (an integer) in the
-      group, null on the group's last row.
-
-    With ``keys`` and an optimizer estimate of ``df`` of at most ``small_input_bytes``, plain window functions
-    give the same columns; pass 0 to always use the distributed scan.
+    - ``lead``: name of a column holding the next row's value of the first ``order`` column in the group, null on
+      the group's last row.
     """
     spark = df.sparkSession
-    ship_package(spark)
-    keys = list(keys)
-    order = list(order)
-    means = dict(means or {})
-    totals = dict(totals or {})
-    if keys and small_input_bytes > 0 and estimated_bytes(df) <= small_input_bytes:
-        return _window_scan(df, keys, order, rank, means, totals, lead)
-    sum_cols = list(dict.fromkeys([*sums, *means, *totals]))
-    lead_col = order[0] if lead else None
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-    # Arrow turns a NaN coming back from pandas into null, so floating columns carry a null marker and are
-    # restored after the scan.
-    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    marked = df.select(
+    keys, order = list(keys), list(order)
+    means, totals = dict(means or {}), dict(totals or {})
+    sources = list(dict.fromkeys([*means, *totals]))
+    slices = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    rows = _sliced(df, [*keys, *order], slices)
+
+    own = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    upto = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select(
         "*",
-        *[F.col(c).isNull().alias(f"_scan_null_{c}") for c in dict.fromkeys([*sum_cols, *floats])],
+        F.row_number().over(own).cast("long").alias("_rank"),
+        *[F.sum(F.col(c).cast("double")).over(upto).alias(f"_sum_{c}") for c in sources],
+        *[F.count(c).over(upto).alias(f"_count_{c}") for c in sources],
+        *([F.lead(order[0]).over(own).alias("_lead")] if lead else []),
     )
-    # Range partitioning samples its input before the shuffle, so the input is kept to be computed only once.
-    marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = marked.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
-    fields = list(ranged.schema.fields)
-    fields.append(T.StructField(_RANK, T.LongType()))
-    for c in sum_cols:
-        fields += [
-            T.StructField(f"_scan_sum_{c}", T.DoubleType()),
-            T.StructField(f"_scan_nan_{c}", T.LongType()),
-            T.StructField(f"_scan_cnt_{c}", T.LongType()),
-        ]
-    if lead_col is not None:
-        fields.append(T.StructField("_scan_lead", T.LongType()))
-    fields.append(T.StructField(_PID, T.IntegerType()))
-    local = ranged.mapInPandas(_local_scan(keys, lead_col, sum_cols, lead_col is not None), T.StructType(fields))
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
-    local.count()
-    marked.unpersist()
-
-    # One row per (task, group): how much each slice adds, and where the group continues.
-    aggs = [F.max(_RANK).alias("_t_rank")]
-    for c in sum_cols:
-        aggs += [
-            F.max_by(f"_scan_sum_{c}", _RANK).alias(f"_t_sum_{c}"),
-            F.max(f"_scan_nan_{c}").alias(f"_t_nan_{c}"),
-            F.max(f"_scan_cnt_{c}").alias(f"_t_cnt_{c}"),
-        ]
-    if lead_col is not None:
-        aggs.append(F.min(lead_col).alias("_t_first"))
-    slices = local.groupBy(_PID, *keys).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        _PID,
-        *keys,
-        F.coalesce(F.sum("_t_rank").over(before), F.lit(0)).alias("_o_rank"),
-        *[F.coalesce(F.sum(f"_t_sum_{c}").over(before), F.lit(0.0)).alias(f"_o_sum_{c}") for c in sum_cols],
-        *[F.coalesce(F.sum(f"_t_nan_{c}").over(before), F.lit(0)).alias(f"_o_nan_{c}") for c in sum_cols],
-        *[F.coalesce(F.sum(f"_t_cnt_{c}").over(before), F.lit(0)).alias(f"_o_cnt_{c}") for c in sum_cols],
-        *(
-            [F.lead("_t_first").over(Window.partitionBy(*keys).orderBy(_PID)).alias("_o_lead")]
-            if lead_col is not None
-            else []
-        ),
+    slice_totals = rows.groupBy(_SLICE, *keys).agg(
+        F.count("*").alias("_rank"),
+        F.min(order[0]).alias("_first"),
+        *[F.sum(F.col(c).cast("double")).alias(f"_sum_{c}") for c in sources],
+        *[F.count(c).alias(f"_count_{c}") for c in sources],
+    )
+    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_totals.select(
+        F.col(_SLICE).alias("_o_slice"),
+        *[F.col(k).alias(f"_o_key_{k}") for k in keys],
+        F.coalesce(F.sum("_rank").over(before), F.lit(0)).alias("_o_rank"),
+        F.lead("_first").over(by_slice).alias("_o_lead"),
+        *[F.sum(f"_sum_{c}").over(before).alias(f"_o_sum_{c}") for c in sources],
+        *[F.coalesce(F.sum(f"_count_{c}").over(before), F.lit(0)).alias(f"_o_count_{c}") for c in sources],
+    )
+    same_group = F.col(_SLICE) == F.col("_o_slice")
+    for k in keys:
+        same_group &= F.col(k).eqNullSafe(F.col(f"_o_key_{k}"))
+    joined = local.join(offsets, same_group)
+
+    def total(c: str):
+        return F.coalesce(F.col(f"_sum_{c}") + F.col(f"_o_sum_{c}"), F.col(f"_sum_{c}"), F.col(f"_o_sum_{c}"))
+
+    return joined.select(
+        *df.columns,
+        *([(F.col("_rank") + F.col("_o_rank")).alias(rank)] if rank else []),
+        *[total(c).alias(name) for c, name in totals.items()],
+        *[F.try_divide(total(c), F.col(f"_count_{c}") + F.col(f"_o_count_{c}")).alias(name) for c, name in means.items()],
+        *([F.coalesce("_lead", "_o_lead").alias(lead)] if lead else []),
     )
-    # The offsets table has at most one row per (task, group); adaptive execution measures it at run time and
-    # broadcasts it when it is small, and shuffles it otherwise.
-    joined = local.join(offsets, on=[_PID, *keys], how="inner")
-
-    def restored(name: str):
-        if name not in floats:
-            return F.col(name)
-        value = F.coalesce(F.col(name), F.lit(float("nan")).cast(df.schema[name].dataType))
-        return F.when(F.col(f"_scan_null_{name}"), F.lit(None)).otherwise(value).alias(name)
-
-    out_cols = [restored(f.name) for f in df.schema.fields]
-    if rank:
-        out_cols.append((F.col(_RANK) + F.col("_o_rank")).alias(rank))
-    for src, name in totals.items():
-        total = F.col(f"_scan_sum_{src}") + F.col(f"_o_sum_{src}")
-        nan_seen = (F.col(f"_scan_nan_{src}") + F.col(f"_o_nan_{src}")) > 0
-        seen = (F.col(f"_scan_cnt_{src}") + F.col(f"_o_cnt_{src}")) > 0
-        out_cols.append(F.when(nan_seen, F.lit(float("nan"))).when(seen, total).alias(name))
-    for src, name in means.items():
-        total = F.col(f"_scan_sum_{src}") + F.col(f"_o_sum_{src}")
-        count = F.col(f"_scan_cnt_{src}") + F.col(f"_o_cnt_{src}")
-        nan_seen = (F.col(f"_scan_nan_{src}") + F.col(f"_o_nan_{src}")) > 0
-        out_cols.append(F.when(nan_seen, F.lit(float("nan"))).when(count > 0, total / count).alias(name))
-    if lead_col is not None:
-        out_cols.append(F.coalesce(F.col("_scan_lead"), F.col("_o_lead")).alias(lead))
-    return joined.select(*out_cols)

@@ -18,7 +18,7 @@ def test_matches_windows_with_a_hot_key(spark):
         rows.append((key, i, value))
     df = spark.createDataFrame(rows, "k long, t long, v double")
     got = ordered_scan(
-        df, ["k"], ["t"], rank="r", means={"v": "mv"}, totals={"v": "sv"}, lead="nt", partitions=7, small_input_bytes=0
+        df, ["k"], ["t"], rank="r", means={"v": "mv"}, totals={"v": "sv"}, lead="nt", partitions=7
     )
     w = Window.partitionBy("k").orderBy("t")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -42,32 +42,43 @@ def test_matches_windows_with_a_hot_key(spark):
 
 def test_nan_and_null_pass_through_unchanged(spark):
     df = spark.createDataFrame([(1, 1, float("nan")), (1, 2, None), (1, 3, 2.0)], "k long, t long, v double")
-    got = {r["t"]: r["v"] for r in ordered_scan(df, ["k"], ["t"], rank="r", small_input_bytes=0).collect()}
+    got = {r["t"]: r["v"] for r in ordered_scan(df, ["k"], ["t"], rank="r").collect()}
     assert got[1] != got[1] and got[2] is None and got[3] == 2.0
 
 
 def test_global_numbering(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("t"))
-    got = ordered_scan(df, [], ["t"], rank="r", partitions=6, small_input_bytes=0)
+    got = ordered_scan(df, [], ["t"], rank="r", partitions=6)
     assert got.where(F.col("r") != F.col("t") + 1).count() == 0
 
 
 def test_result_does_not_depend_on_partition_count(spark):
     df = spark.range(3000).select((F.col("id") % 3).alias("k"), (F.col("id") * 31 % 3000).alias("t"))
-    a = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=2, small_input_bytes=0).collect()}
-    b = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=9, small_input_bytes=0).collect()}
+    a = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=2).collect()}
+    b = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r", partitions=9).collect()}
     c = {(r["k"], r["t"]): r["r"] for r in ordered_scan(df, ["k"], ["t"], rank="r").collect()}
     assert a == b == c
 
 
-def test_small_input_window_path_matches_the_distributed_scan(spark):
-    rows = [(i % 4, i, None if i % 7 == 0 else (float("nan") if i == 50 else i / 3)) for i in range(400)]
-    df = spark.createDataFrame(rows, "k long, t long, v double")
-    kwargs = dict(rank="r", means={"v": "m"}, totals={"v": "s"}, lead="nx")
+def test_every_row_and_value_is_kept(spark):
+    """Null keys, longs beyond a double's precision and times around a clock change come back as they were."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.range(48).selectExpr(
+            "if(id % 4 = 0, null, id % 3) as k", "id as t", "if(id % 5 = 0, null, (1L << 60) + id) as big",
+            "timestamp_seconds(1792882800 + id * 1800) as at",
+        )
+        got = ordered_scan(df, ["k"], ["t"], rank="r", partitions=5)
+        assert got.select(df.columns).exceptAll(df).count() == 0 and got.count() == 48
+        want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t")).cast("long"))
+        assert got.exceptAll(want).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
-    def rows_of(frame):
-        return {(r["k"], r["t"]): (r["r"], r["nx"], repr(r["m"]), repr(r["s"])) for r in frame.collect()}
 
-    small = ordered_scan(df, ["k"], ["t"], **kwargs)
-    wide = ordered_scan(df, ["k"], ["t"], small_input_bytes=0, **kwargs)
-    assert rows_of(small) == rows_of(wide)
+def test_one_group_spans_several_slices_and_nothing_stays_cached(spark):
+    df = spark.range(4000).selectExpr("1 as k", "id as t")
+    got = ordered_scan(df, ["k"], ["t"], rank="r", lead="next", partitions=8)
+    assert got.where("r <> t + 1 or (next is null and t < 3999) or next <> t + 1").count() == 0
+    assert not df.is_cached
