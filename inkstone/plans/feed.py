@@ -21,7 +21,7 @@ from inkstone.sources.tables import read_table
 
 FEATURES = 1024
 MESSAGE_SCHEMA = "map<string, map<string, double>>"
-TEXT_SCHEMA = "map<string, map<string, string>>"
+VARIANT_SCHEMA = "map<string, map<string, variant>>"
 DEFAULT_MEAN = (0.5,)
 DEFAULT_STD = (0.5,)
 
@@ -55,14 +55,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The parse sits inside a one-element generator so that Catalyst cannot copy ``from_json`` into every filter
     and projection above it: each line is parsed exactly once.
     """
-    typed = F.from_json(F.col("value"), MESSAGE_SCHEMA)
+    # In brackets, a line with anything before or after its object is no valid array of one object.
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    strict = {"allowSingleQuotes": "false"}
+    typed = F.from_json(wrapped, f"array<{MESSAGE_SCHEMA}>", strict)
     # A line whose samples hold a non-number (a string, an object) fails the typed parse as a whole; reading it
-    # again with text values keeps the line and turns each such value into null, which rejects that sample only.
-    as_text = F.transform_values(
-        F.from_json(F.col("value"), TEXT_SCHEMA),
-        lambda _, sample: F.transform_values(sample, lambda _k, x: x.try_cast("double")),
+    # again with values of any type keeps the line and turns each such value into null, which rejects that sample only.
+    number = lambda x: F.when(F.schema_of_variant(x).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(x, "$", "double"))
+    any_type = F.transform(
+        F.from_json(wrapped, f"array<{VARIANT_SCHEMA}>", strict),
+        lambda line: F.transform_values(line, lambda _, sample: F.transform_values(sample, lambda _k, x: number(x))),
     )
-    parsed = F.coalesce(typed, as_text)
+    found = F.coalesce(typed, any_type)
+    only = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    parsed = F.when(~F.exists(F.map_values(only), lambda sample: sample.isNull()), only)
     once = lines.select("msg_id", "feed", "sent_at", F.inline(F.array(F.struct(parsed.alias("parsed")))))
     return once.withColumn("line_reason", line_reason(F.col("parsed")))
 

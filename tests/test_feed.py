@@ -76,3 +76,20 @@ def test_training_images_round_half_up(spark):
     df = spark.createDataFrame([(1, 0, 3, [0.0, 1.0, 0.5 / 255, 0.3] + [0.0] * 1020)], "msg_id long, position int, label int, pixels array<double>")
     row = feed.training_images(df).first()
     assert row["bytes"][:4] == [0, 255, 1, 77] and (row["height"], row["width"]) == (32, 32)
+
+
+def test_only_whole_json_objects_of_numbers_are_accepted(spark):
+    """Corrupted lines made up for the test: each is rejected as a whole or in the sample that is wrong."""
+    features = ", ".join(f'"feature{i}": 0.5' for i in range(1024))
+    good = f'{{{features}, "label": 5}}'
+    lines = [
+        f'{{"0": {good}}}', f'{{"0": {good}}} x', f'{{"0": {good}}} {{"1": {good}}}', f'{{"0": {good}}}, {{"1": {good}}}',
+        f'{{"0": {good}}}'.replace('"', "'"), '{"0": null}', '{"0": 5}', f'{{"0": {good.replace("0.5", chr(34) + "0.5" + chr(34), 1)}, "1": {good}}}',
+        f'{{"0": {good.replace("5}", chr(34) + "5" + chr(34) + "}")}}}', f'{{"0": {good.replace("0.5", "NaN", 1)}}}', "{}",
+    ]
+    frame = spark.createDataFrame([(i, "train", None, v) for i, v in enumerate(lines)], "msg_id long, feed string, sent_at timestamp, value string")
+    from inkstone.plans.feed import rejects, valid_samples
+
+    assert sorted((r.msg_id, r.position) for r in valid_samples(frame).collect()) == [(0, 0), (7, 1)]
+    assert {(r.msg_id, r.position): r.reason for r in rejects(frame).collect()} == {
+        **{(i, None): "unparsable" for i in range(1, 7)}, (7, 0): "non_finite", (8, 0): "label_range", (9, 0): "non_finite", (10, None): "empty"}

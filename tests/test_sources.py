@@ -29,3 +29,12 @@ def test_vector_round_trip(spark):
     df = spark.createDataFrame([([0.0, 0.5, 1.0],)], "v array<double>")
     back = df.select(from_vector(to_vector(F.col("v"))).alias("x")).first()["x"]
     assert back == [0.0, 0.5, 1.0]
+
+
+def test_equal_text_lines_count_as_often_as_sent(spark, tmp_path):
+    from inkstone.sources.feed_text import read_feed_text
+
+    (tmp_path / "feed.jsonl").write_text('{"a": 1}\n{"a": 1}\n\n{"b": 2}')
+    first, again = (read_feed_text(spark, str(tmp_path)).collect() for _ in range(2))
+    assert [r.value for r in first] == ['{"a": 1}', '{"a": 1}', '{"b": 2}']
+    assert len({r.msg_id for r in first}) == 3 and {r.msg_id for r in first} == {r.msg_id for r in again}
