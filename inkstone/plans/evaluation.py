@@ -206,6 +206,26 @@ def confidences(score_log: DataFrame) -> DataFrame:
     )
 
 
+def calibration(score_log: DataFrame, bins: int = 10) -> DataFrame:
+    """Accuracy against mean confidence per run and confidence bin, with each run's calibration error.
+
+    The error is the mean gap between the two over a run's samples, bin by bin; it shows how far the confidence of
+    a run can be trusted. Samples with an infinite logit have no meaningful confidence and are left out.
+    """
+    infinite = F.exists("logits", lambda z: F.abs(z) == float("inf"))
+    finite = score_log.where(~F.coalesce(infinite, F.lit(False)))
+    binned = usable_samples(finite, ("confidence",)).withColumn(
+        "bin", F.least(F.floor(F.col("confidence") * bins), F.lit(bins - 1)).cast("int"))
+    per_bin = binned.groupBy("run_id", "bin").agg(
+        F.count("*").alias("n"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    ).withColumn("gap", F.col("mean_confidence") - F.col("accuracy"))
+    run = Window.partitionBy("run_id")
+    error = F.sum(F.col("n") * F.abs("gap")).over(run) / F.sum("n").over(run)
+    return per_bin.select("*", error.alias("run_error"))
+
+
 def highest_loss(score_log: DataFrame, k: int = 10) -> DataFrame:
     """Top-k losses per run; the rank filter lets Spark keep a per-task top-k before the shuffle."""
     order = Window.partitionBy("run_id").orderBy(F.desc("loss"), "score_id")
@@ -380,6 +400,10 @@ def softmax_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidences(_scores(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration(_scores(spark, data_dir))
+
+
 def hardest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest_loss(_scores(spark, data_dir))
 

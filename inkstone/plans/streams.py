@@ -30,6 +30,13 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingested_samples(spark, out)
 
 
+def stream_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected line or sample of the streamed feed once, however often its line is delivered."""
+    out = run_folder(spark, "stream_feed_rejects")
+    jobs.ingest_stream(spark, table_path(data_dir, "feed_passes"), out)
+    return jobs.ingested_rejects(spark, out)
+
+
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_class_counts")
     jobs.class_count_stream(spark, table_path(data_dir, "feed_messages"), out)
