@@ -31,21 +31,26 @@ def argmax(logits: Column) -> Column:
 def logsumexp_shift(logits: Column) -> Column:
     """ln(sum(exp(z - max z))), which is at least 0."""
     top = F.array_max(logits).cast("double")
-    return F.log(F.aggregate(logits, F.lit(0.0).cast("double"), lambda acc, z: acc + F.exp(z.cast("double") - top)))
+    return F.log(F.aggregate(logits, F.lit(0.0).cast("double"), lambda acc, z: acc + F.exp(-_below(top, z))))
+
+
+def _below(top: Column, z: Column) -> Column:
+    """How far ``z`` lies below the maximum: 0 for the maximum itself, also when it is infinite."""
+    return F.when(z.cast("double") == top, F.lit(0.0)).otherwise(top - z.cast("double"))
 
 
 def cross_entropy(logits: Column, label: Column) -> Column:
     """ln(sum exp(z)) - z[label], written as (max - z[label]) + ln(sum exp(z - max)) so it never goes negative."""
     top = F.array_max(logits).cast("double")
     picked = F.try_element_at(logits, label + 1).cast("double")
-    return (top - picked) + logsumexp_shift(logits)
+    return _below(top, picked) + logsumexp_shift(logits)
 
 
 def softmax_at(logits: Column, index: Column) -> Column:
     """Softmax probability of one class."""
     top = F.array_max(logits).cast("double")
     picked = F.try_element_at(logits, index + 1).cast("double")
-    return F.exp(picked - top - logsumexp_shift(logits))
+    return F.exp(-_below(top, picked) - logsumexp_shift(logits))
 
 
 def top_margin(logits: Column) -> Column:

@@ -152,7 +152,7 @@ def duplicate_groups(files: DataFrame) -> DataFrame:
     )
 
 
-def distinct_contents(files: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_contents(files: DataFrame, rsd: float = 0.004) -> DataFrame:
     return files.select(split_of(F.col("path")).alias("split"), "content").groupBy("split").agg(
         F.count(F.lit(1)).alias("files"), F.approx_count_distinct("content", rsd).alias("distinct")
     )

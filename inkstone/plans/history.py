@@ -32,6 +32,7 @@ SETTINGS = {
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+LARGEST_INT = 2**31 - 1
 # Steps per block when a checkpoint gathers the history of all earlier steps.
 HISTORY_BLOCK = 1024
 
@@ -44,10 +45,11 @@ def _kind_ok(kind: str, vtype: Column, value: Column) -> Column:
         return is_number
     if kind == "positive_number":
         return is_number & (as_double > 0)
+    fits = is_int & (as_double > 0) & (as_double <= LARGEST_INT)
     if kind == "positive_int":
-        return is_int & (as_double > 0)
+        return fits
     if kind == "positive_int_or_null":
-        return (vtype == "VOID") | (is_int & (as_double > 0))
+        return (vtype == "VOID") | fits
     if kind == "string":
         return vtype == "STRING"
     if kind == "boolean":
@@ -61,7 +63,9 @@ def validate_settings(train_runs: DataFrame) -> DataFrame:
     JSON is parsed once into a VARIANT; each value's JSON type comes from ``schema_of_variant``, so a number
     written as a string is told apart from a number.
     """
-    v = F.try_parse_json("settings")
+    # In brackets, anything after the object makes the text no valid array of one value.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("settings"), F.lit("]")))
+    v = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     parsed = train_runs.select("run_id", v.alias("v"), F.json_object_keys("settings").alias("keys"))
     is_object = F.schema_of_variant("v").startswith("OBJECT")
     allowed = F.array(*[F.lit(k) for k in SETTINGS])
@@ -122,7 +126,8 @@ def dedupe_steps(step_log: DataFrame) -> DataFrame:
 
 
 def _steps_per_epoch() -> Column:
-    return (F.floor(F.col("num_samples") / F.col("batch_size")) + 1).cast("long")
+    """At least 1, so that a run with a negative number of samples has epochs of one step."""
+    return F.greatest(F.floor(F.col("num_samples") / F.col("batch_size")) + 1, F.lit(1)).cast("long")
 
 
 def numbered_history(step_log: DataFrame, train_runs: DataFrame) -> DataFrame:

@@ -67,3 +67,14 @@ def test_spark_numbering_matches_the_settings_rule(spark):
     assert tags == [(2, "epoch-0-batch-2"), (3, "epoch-1"), (5, "epoch-1-batch-2"), (6, "epoch-2")]
     series = history.history_series(h).where("step = 5").first()
     assert len(series["accuracy"]) == 5 and series["smooth_loss"][-1] == pytest.approx(1.0)
+
+
+def test_settings_that_are_no_single_object_or_too_large(spark):
+    from inkstone.plans.history import validate_settings
+
+    runs = spark.createDataFrame(
+        [(1, "{} x"), (2, '{"batch_size": 3000000000}'), (3, '{"num_samples": 64.0}'), (4, "{}, {}"), (5, None)],
+        "run_id long, settings string")
+    got = {r.run_id: (r.valid, r.problems) for r in validate_settings(runs).collect()}
+    assert got == {1: (False, ["unparsable"]), 2: (False, ["bad_type:batch_size"]), 3: (True, []),
+                   4: (False, ["unparsable"]), 5: (False, ["unparsable"])}

@@ -44,3 +44,10 @@ def test_softmax_and_margin(spark):
 )
 def test_reasons(spark, logits, label, reason):
     assert one(spark, logits, label, lambda z, y: logits_reason(y, z)) == reason
+
+
+def test_infinite_logits_give_infinite_loss_or_none(spark):
+    inf = float("inf")
+    df = spark.createDataFrame([([inf, 0.0, 1.0], 1), ([inf, 0.0, 1.0], 0), ([-inf, 0.0, 0.0], 0)], "z array<double>, y int")
+    got = [r[0] for r in df.select(cross_entropy(F.col("z"), F.col("y"))).collect()]
+    assert got == [inf, 0.0, inf]
