@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
 #: Edits allowed per character of an item.
@@ -133,6 +134,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_rate: float
     nothing; repeated rows and items each give their own rows; other columns are ignored. Documents are only read,
     never shuffled, once per block of items.
     """
+    ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], SCHEMA)

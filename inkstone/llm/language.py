@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from inkstone.llm.compression import compressed_length
 from inkstone.llm.samples import fold, sample_per_class
+from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -65,6 +66,7 @@ def language_scorer(dictionaries: dict[str, bytes]):
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """``doc_id, lang_pred, score, margin`` of every document, from its whole text alone."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
 WINDOW = 2048
@@ -172,6 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
     an empty result. The tokenizer file is sent to the executors.
     """
     spark = docs.sparkSession
+    ship_package(docs.sparkSession)
     with open(tokenizer_path, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
 

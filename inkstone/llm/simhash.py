@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from inkstone.llm.components import connected_components
 from inkstone.llm.groups import group_starts, whole_groups
 from inkstone.llm.storage import Workspace
+from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -47,6 +48,7 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, bits``: the fingerprint of every document, as a signed 64-bit number."""
 
+    ship_package(docs.sparkSession)
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from inkstone.llm.groups import group_starts, whole_groups
 from inkstone.llm.storage import Workspace
 from inkstone.llm.suffix_automaton import SuffixAutomaton
+from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -77,6 +78,7 @@ def anchored_passages(words: list[bytes], window: int = WINDOW_WORDS, run: int =
 def passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, start, windows, anchor, content`` of every passage of every document."""
 
+    ship_package(docs.sparkSession)
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inkstone.llm.compression import compressed_length
 from inkstone.llm.samples import fold, sample_per_class
+from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
 WINDOW_WORDS = 6
@@ -107,6 +108,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score``: the probability, from the whole text alone, that each document is toxic."""
+    ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

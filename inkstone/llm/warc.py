@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkstone.session import ship_package
+
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|blockquote|pre|title|head)\b[^>]*|[bh]r\b[^>]*)>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
@@ -99,6 +101,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     out of the headers; a null message counts as an empty page. Other columns are ignored; an empty table gives an
     empty result. Responses are only read, never shuffled.
     """
+    ship_package(responses.sparkSession)
     names = [column.split()[0] for column in SCHEMA.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
