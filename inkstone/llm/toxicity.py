@@ -17,7 +17,7 @@ from inkstone.llm.samples import fold, sample_per_class
 from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
-WINDOW_WORDS = 6
+WINDOW_WORDS = 8
 #: Documents of each class that the model is fitted on at most, and characters of each.
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_CHARACTERS = 10_000
