@@ -20,9 +20,10 @@ UNDETERMINED = "und"
 #: Documents of each language that its dictionary is made of at most, and characters of each.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_CHARACTERS = 4000
-DICTIONARY_BYTES = 100_000
+DICTIONARY_BYTES = 50_000
 #: Bytes compressed at a time; in longer pieces a text would serve as its own dictionary.
-PIECE = 400
+PIECE = 800
+MIN_MATCH = 5
 #: Bytes saved per byte of text below which the two best languages count as too close to tell apart.
 MARGIN = 0.01
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
@@ -46,7 +47,7 @@ def language_dictionaries(sample: Iterable[tuple[str, str]]) -> dict[str, bytes]
 def language_scorer(dictionaries: dict[str, bytes]):
     """A function from a text to ``(language, score, margin)``."""
     names = list(dictionaries)
-    lengths = [compressed_length(d) for d in dictionaries.values()]
+    lengths = [compressed_length(d, MIN_MATCH) for d in dictionaries.values()]
 
     def score(text: str | None) -> tuple[str, float, float]:
         if not names or not text or not _LETTER.search(text):

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +16,14 @@ from inkstone.llm.samples import fold, sample_per_class
 from inkstone.session import ship_package
 from inkstone.sources.tables import read_table
 
-WINDOW_WORDS = 8
+WINDOW_WORDS = 6
+MIN_MATCH = 3
 #: Documents of each class that the model is fitted on at most, and characters of each.
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_CHARACTERS = 10_000
 ORDINARY_WORDS = 2000
+#: Different words before it that a word of the toxic dictionary needs, and how much more often toxic texts use it.
+TELLING_USES, TELLING_RATIO = 5, 60
 HELD_OUT_FOLDS = 5
 _MARKS = bytes(set(range(33, 127)) - set(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ'"))
 
@@ -46,8 +48,8 @@ class ToxicityModel:
         one. Windows start with a phrase that both dictionaries hold: zstandard stores a short input as it is
         unless something in it compresses well, and would hide small gains.
         """
-        ordinary = compressed_length(self.ordinary, zstandard.STRATEGY_BTOPT)
-        toxic = compressed_length(self.toxic, zstandard.STRATEGY_BTOPT)
+        ordinary = compressed_length(self.ordinary, MIN_MATCH)
+        toxic = compressed_length(self.toxic, MIN_MATCH)
         opening = self.ordinary[-40:]
 
         def measure(text: bytes | None) -> list[float]:
@@ -79,7 +81,7 @@ def learn_toxicity(sample: Iterable[tuple[int, str]], toxic_share: float = 0.5)
     seen = {label: Counter({w: len(p) for w, p in words.items()}) for label, words in before.items()}
     total = {label: max(1, sum(counts.values())) for label, counts in seen.items()}
     telling = [(n, w) for w, n in seen[1].items()
-               if n >= 5 and n / total[1] > 25 * (seen[0][w] + 0.5) / total[0]]
+               if n >= TELLING_USES and n / total[1] > TELLING_RATIO * (seen[0][w] + 0.5) / total[0]]
     common = sorted((n, w) for w, n in seen[0].most_common(ORDINARY_WORDS))
     ordinary = b" " + b" ".join(w for _, w in common) + b" "
     toxic = ordinary + b" ".join(w for _, w in sorted(telling)) + b" "
