@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkstone.llm.storage import Workspace
+
 #: Quote marks at the start of a line, like ``> > `` or ``>>``.
 MARKS = r"^(?:[ \t]*>)+[ \t]?"
 #: A line that names whom the quote under it is from.
@@ -20,10 +22,6 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), 256)
 
 
-def _joined(lines: str, between: str) -> Column:
-    return F.array_join(F.transform(F.array_sort(lines), lambda line: line["body"]), between)
-
-
 def message_lines(messages: DataFrame) -> DataFrame:
     """One row per line of each message: its quote level, its text without marks and the passage it belongs to.
 
@@ -45,6 +43,27 @@ def message_lines(messages: DataFrame) -> DataFrame:
     )
 
 
+def messages_and_quotes(messages: DataFrame) -> DataFrame:
+    """One row per message: the ``text`` it says itself and the digests of each passage it quotes.
+
+    The first digest of a passage is that of the whole, the others are those of its telling lines. The lines of a
+    message stay in the task that its row was sent to, so the texts are shuffled once.
+    """
+    passages = (
+        message_lines(messages).groupBy(*_MESSAGE, "passage", "level")
+        .agg(F.array_sort(F.collect_list(F.struct("line", "body"))).alias("held"))
+        .select(*_MESSAGE, "passage", "level", F.transform("held", lambda line: line["body"]).alias("bodies"))
+        .withColumn("whole", F.array_join("bodies", "\n"))
+    )
+    telling = F.filter("bodies", lambda body: F.length(F.trim(body)) >= TELLING)
+    digests = F.transform(F.concat(F.array("whole"), telling), _digest).alias("digests")
+    own = F.collect_list(F.when(F.col("level") == 0, F.struct("passage", "whole")))
+    quoted = F.collect_list(F.when((F.col("level") > 0) & (F.trim("whole") != ""), F.struct("passage", "level", digests)))
+    return passages.groupBy(*_MESSAGE).agg(F.array_sort(own).alias("own"), quoted.alias("quoted")).select(
+        *_MESSAGE, F.btrim(F.array_join(F.transform("own", lambda p: p["whole"]), "\n"), F.lit(" \t\r\n")).alias("text"),
+        "quoted")
+
+
 def reply_conversations(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, role, text, reply_to, quotes, linked`` of every message, in reply order.
 
@@ -57,31 +76,22 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     Rows equal in all columns used count once. Null texts are empty; messages with a null ``conv_id`` or ``turn``
     keep their row and are linked to nothing. Other columns are ignored; an empty table gives an empty result.
     """
-    lines = message_lines(messages)
-    texts = lines.groupBy(*_MESSAGE).agg(
-        F.collect_list(F.when(F.col("level") == 0, F.struct("line", "body"))).alias("own")
-    ).select(*_MESSAGE, F.btrim(_joined("own", "\n"), F.lit(" \t\r\n")).alias("text"))
+    texts = Workspace(messages.sparkSession, "quotations").store(messages_and_quotes(messages))
     said = F.explode(F.array_distinct(F.transform(F.array_append(F.split("text", "\n"), F.col("text")), _digest)))
     first_said = texts.where("text <> ''").select("conv_id", "turn", said.alias("digest")).groupBy("conv_id", "digest").agg(
         F.min("turn").alias("source"))
-    quoted = (
-        lines.where("level > 0").groupBy(*_MESSAGE, "passage", "level")
-        .agg(F.collect_list(F.struct("line", "body")).alias("held"))
-        .withColumn("whole", _joined("held", "\n")).where("trim(whole) <> ''")
-    )
-    telling = F.filter(F.transform("held", lambda x: x["body"]), lambda body: F.length(F.trim(body)) >= TELLING)
-    keys = quoted.select(*_MESSAGE, "passage", "level", F.posexplode(F.transform(
-        F.concat(F.array("whole"), telling), _digest)).alias("part", "digest"))
+    keys = texts.select(*_MESSAGE, F.explode("quoted").alias("quote")).select(
+        *_MESSAGE, "quote.passage", "quote.level", F.posexplode("quote.digests").alias("part", "digest"))
     found = keys.join(first_said, ["conv_id", "digest"], "left").withColumn(
         "source", F.when(F.col("source") < F.col("turn"), F.col("source")))
     rank = F.when(F.col("source").isNotNull(), F.struct("level", (F.col("part") > 0).alias("partly"), "passage", "source"))
     replies = found.groupBy(*_MESSAGE).agg(
         F.min(rank)["source"].alias("reply_to"), F.countDistinct("passage").alias("quotes"),
         F.countDistinct(F.when(F.col("source").isNotNull(), F.col("passage"))).alias("linked"))
-    same = [texts[c].eqNullSafe(replies[c]) for c in _MESSAGE]
+    same = [texts[c].eqNullSafe(F.col(f"of {c}")) for c in _MESSAGE]
     return (
-        texts.join(replies, same, "left")
-        .select(*(texts[c] for c in ("conv_id", "turn", "role", "text")), "reply_to",
+        texts.join(replies.withColumnsRenamed({c: f"of {c}" for c in _MESSAGE}), same, "left")
+        .select("conv_id", "turn", "role", "text", "reply_to",
                 F.coalesce("quotes", F.lit(0)).alias("quotes"), F.coalesce("linked", F.lit(0)).alias("linked"))
         .orderBy("conv_id", F.col("reply_to").asc_nulls_first(), "turn", "role")
     )
