@@ -87,18 +87,16 @@ def metrics_from_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 def dense_confusion(counts: DataFrame, groups: Sequence[str], num_classes: int = NUM_CLASSES) -> DataFrame:
     """Every (label, prediction) cell of each group, zeros included: ``groups..., label, prediction, n``.
 
-    Each group expands to its fixed 39 x 39 grid with a generator, then the observed counts are joined on.
+    The observed cells of a group, at most 39 x 39, are gathered into one map, and a generator lays them out on the
+    full grid, so the count table is read once. Without ``groups`` an empty table gives a grid of zeros.
     """
-    summed = counts.groupBy(*groups, "label", "prediction").agg(F.sum("n").alias("n"))
-    if groups:
-        owners = summed.select(*groups).distinct()
-    else:
-        owners = counts.sparkSession.range(1).select()
-    cell = F.explode(F.sequence(F.lit(0), F.lit(num_classes * num_classes - 1))).alias("cell")
-    grid = owners.select(*groups, cell).select(
+    number = F.col("label") * num_classes + F.col("prediction")
+    summed = counts.groupBy(*groups, number.cast("int").alias("number")).agg(F.sum("n").alias("n"))
+    observed = summed.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("number", "n"))).alias("observed"))
+    cells = observed.select(*groups, "observed", F.explode(F.sequence(F.lit(0), F.lit(num_classes**2 - 1))).alias("cell"))
+    return cells.select(
         *groups,
         (F.col("cell") / num_classes).cast("int").alias("label"),
         (F.col("cell") % num_classes).cast("int").alias("prediction"),
+        F.coalesce(F.col("observed")[F.col("cell")], F.lit(0)).cast("long").alias("n"),
     )
-    keys = [*groups, "label", "prediction"]
-    return grid.join(summed, on=keys, how="left").select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))

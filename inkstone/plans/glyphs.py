@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkstone.functions.classes import folder_label, symbol_of
@@ -121,13 +121,13 @@ def glyph_samples(files: DataFrame, size: int = IMAGE_SIZE, split: str | None =
 
 def balance(samples: DataFrame) -> DataFrame:
     per_class = samples.groupBy("split", "label").agg(F.count(F.lit(1)).alias("images"))
-    per_split = samples.groupBy("split").agg(F.count(F.lit(1)).alias("total"))
-    return per_class.join(per_split, "split").select(
+    total = F.sum("images").over(Window.partitionBy("split"))
+    return per_class.select(
         "split",
         "label",
         symbol_of(F.col("label")).alias("symbol"),
         "images",
-        (F.col("images") / F.col("total")).alias("share"),
+        (F.col("images") / total).alias("share"),
     )
 
 

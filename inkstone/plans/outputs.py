@@ -58,8 +58,9 @@ def write_shape_check(files: DataFrame, out: str) -> None:
 
 
 def write_rebatched(samples: DataFrame, out: str, seed: int, batch_size: int = 64) -> None:
-    """The shuffled batch table, partitioned by batch so a trainer reads one batch's files per step."""
-    feed.rebatch(samples, seed, batch_size).write.mode("overwrite").parquet(out)
+    """The shuffled batch table in batch order, so that a filter on ``batch_id`` reads few files and row groups."""
+    batches = feed.rebatch(samples, seed, batch_size)
+    batches.repartitionByRange("batch_id", "slot").sortWithinPartitions("batch_id", "slot").write.mode("overwrite").parquet(out)
 
 
 def write_history_snapshots(series: DataFrame, train_runs: DataFrame, out: str) -> None:
@@ -84,6 +85,26 @@ def write_contact_sheets(sheets: DataFrame, out: str) -> None:
     ).write.mode("overwrite").parquet(out)
 
 
+def write_decoded(files: DataFrame, out: str) -> None:
+    """``out/images`` (decoded pixels) and ``out/quarantine`` (undecodable files with their path and error)."""
+    decoded = glyphs.decode_files(files.select("path", "content")).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(f"{out}/images")
+    decoded.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(f"{out}/quarantine")
+    decoded.unpersist()
+
+
+def write_score_check(score_log: DataFrame, out: str) -> None:
+    """``out/usable`` (scored rows) and ``out/quarantine`` (rejected rows with their reason)."""
+    from inkstone.plans import evaluation
+
+    scored = evaluation.scored_samples(score_log).persist(StorageLevel.MEMORY_AND_DISK)
+    scored.where(F.col("usable")).drop("usable", "reason").write.mode("overwrite").parquet(f"{out}/usable")
+    scored.where(~F.col("usable")).select("score_id", "run_id", "micro_batch", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
+    scored.unpersist()
+
+
 # Runs over a dataset folder.
 
 
@@ -133,6 +154,27 @@ def contact_sheet_images(spark: SparkSession, data_dir: str, out: str) -> None:
     write_contact_sheets(model.contact_sheets_per_class(spark, data_dir), out)
 
 
+def decode_images(spark: SparkSession, data_dir: str, out: str) -> None:
+    write_decoded(read_table(spark, data_dir, "glyph_files"), out)
+
+
+def check_scores(spark: SparkSession, data_dir: str, out: str) -> None:
+    write_score_check(read_table(spark, data_dir, "score_log"), out)
+
+
+def rebatch_samples(spark: SparkSession, data_dir: str, out: str) -> None:
+    lines = read_table(spark, data_dir, "feed_messages").where(F.col("feed") == "train")
+    write_rebatched(feed.valid_samples(lines), out, feed.SHUFFLE_SEED)
+
+
+def train_step(spark: SparkSession, data_dir: str, out: str) -> None:
+    """``out/parameters`` (weights and moments after one step) and ``out/metrics`` (of the batch before it)."""
+    from inkstone.plans import model
+
+    metrics = model.train_one_step_result(spark, data_dir, f"{out}/parameters")
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+
+
 WRITERS = {
     "ingest_feed": ingest_feed,
     "ingest_folder": ingest_folder,
@@ -142,4 +184,8 @@ WRITERS = {
     "export_images": export_images,
     "evaluation_reports": evaluation_reports,
     "contact_sheets": contact_sheet_images,
+    "decode_images": decode_images,
+    "check_scores": check_scores,
+    "rebatch_samples": rebatch_samples,
+    "train_step": train_step,
 }

@@ -51,3 +51,29 @@ def test_feed_lines_and_snapshots(spark, sf001):
     snap = fresh()
     outputs.snapshot_histories(spark, sf001, snap)
     assert spark.read.parquet(snap).select("model", "tag").distinct().count() >= 1
+
+
+def test_decoded_images_and_checked_scores(spark, odd_dir):
+    out = fresh()
+    outputs.decode_images(spark, odd_dir, out)
+    images, bad = spark.read.parquet(f"{out}/images"), spark.read.parquet(f"{out}/quarantine")
+    assert images.count() + bad.count() == spark.read.parquet(f"{odd_dir}/glyph_files.parquet").count()
+    assert bad.count() > 0 and bad.where("error is null").count() == 0
+    out = fresh()
+    outputs.check_scores(spark, odd_dir, out)
+    usable, bad = spark.read.parquet(f"{out}/usable"), spark.read.parquet(f"{out}/quarantine")
+    checked = evaluation.validate_score_log(spark, odd_dir)
+    assert (usable.count(), bad.count()) == (checked.where("usable").count(), checked.where("not usable").count())
+    assert bad.where("reason is null").count() == 0
+
+
+def test_rebatched_samples_and_training_step(spark, sf001):
+    out = fresh()
+    outputs.rebatch_samples(spark, sf001, out)
+    assert spark.read.parquet(out).exceptAll(feed.shuffle_rebatch_samples(spark, sf001)).count() == 0
+    out = fresh()
+    outputs.train_step(spark, sf001, out)
+    parameters = spark.read.parquet(f"{out}/parameters")
+    assert parameters.select(F.sum(F.size("value"))).first()[0] == 548_263
+    assert parameters.where(F.exists("m", lambda m: m != 0)).count() > 0
+    assert spark.read.parquet(f"{out}/metrics").count() == 1
