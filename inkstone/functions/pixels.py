@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkstone.functions.png import PngError, decode_png
+from inkstone.functions.png import PngError, decode_pngs
 from inkstone.functions.resize import resize_image
 
 # Integer luma rule for 8-bit RGB to gray: (19595 R + 38470 G + 7471 B + 32768) >> 16.
@@ -35,20 +35,14 @@ DECODED = T.StructType(
 def _decode_batch(content: pd.Series) -> pd.DataFrame:
     """Decode PNG bytes; undecodable files get null pixels and an ``error`` reason."""
     heights, widths, chans, pixels, errors = [], [], [], [], []
-    for data in content:
-        try:
-            h, w, c, px = decode_png(data)
-            heights.append(h)
-            widths.append(w)
-            chans.append(c)
-            pixels.append(px.astype(np.int32))
-            errors.append(None)
-        except PngError as exc:
-            heights.append(None)
-            widths.append(None)
-            chans.append(None)
-            pixels.append(None)
-            errors.append(str(exc))
+    for image in decode_pngs(content):
+        failed = isinstance(image, PngError)
+        h, w, c, px = (None,) * 4 if failed else image
+        heights.append(h)
+        widths.append(w)
+        chans.append(c)
+        pixels.append(None if failed else px.astype(np.int32))
+        errors.append(str(image) if failed else None)
     return pd.DataFrame(
         {
             "height": pd.array(heights, dtype="Int32"),
@@ -83,13 +77,12 @@ def sample_udf(size: int = 32):
 
     def run(content: pd.Series) -> pd.DataFrame:
         pixels, errors = [], []
-        for data in content:
-            try:
-                h, w, c, px = decode_png(data)
-            except PngError as exc:
+        for image in decode_pngs(content):
+            if isinstance(image, PngError):
                 pixels.append(None)
-                errors.append(str(exc))
+                errors.append(str(image))
                 continue
+            h, w, c, px = image
             gray = gray_array(px, c)
             pixels.append(resize_image(gray, h, w, 1, size, size) / 255.0)
             errors.append(None)

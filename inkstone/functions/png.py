@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -22,50 +24,75 @@ class PngError(ValueError):
     pass
 
 
-def _unfilter(raw: bytes, height: int, width: int, channels: int) -> np.ndarray:
-    stride = width * channels
-    data = np.frombuffer(raw, dtype=np.uint8)
-    if data.size != height * (stride + 1):
-        raise PngError("size")
-    rows = data.reshape(height, stride + 1)
-    kinds = rows[:, 0]
-    out = rows[:, 1:].astype(np.int32)
-    if not kinds.any():
-        return out.astype(np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
-    for y in range(height):
-        kind = kinds[y]
-        line = out[y]
-        if kind == 1:
-            line = line.reshape(width, channels)
-            line = np.cumsum(line, axis=0) % 256
-            line = line.reshape(stride)
-        elif kind == 2:
-            line = (line + prev) % 256
-        elif kind == 3:
-            line = line.copy()
-            for x in range(stride):
-                left = line[x - channels] if x >= channels else 0
-                line[x] = (line[x] + ((left + prev[x]) >> 1)) % 256
-        elif kind == 4:
-            line = line.copy()
-            for x in range(stride):
-                a = line[x - channels] if x >= channels else 0
-                b = prev[x]
-                c = prev[x - channels] if x >= channels else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                line[x] = (line[x] + pred) % 256
-        elif kind != 0:
-            raise PngError("filter")
-        out[y] = line
-        prev = out[y]
-    return out.astype(np.uint8)
+#: Pixel values whose filters are undone together; bounds the memory of a batch.
+VALUES_AT_ONCE = 16_000_000
+
+
+def undo_filters(rows: np.ndarray, channels: int) -> np.ndarray:
+    """Pixels ``(image, height * width * channels)`` of images of one shape from their filtered rows.
+
+    ``rows`` is ``(image, height, 1 + width * channels)``, each row led by its filter type. A pixel needs those to its
+    left, above and above left, so all pixels of one diagonal of all images are undone at once.
+    """
+    images, height, stride = rows.shape
+    width = (stride - 1) // channels
+    kinds = rows[:, :, :1].astype(np.int16)
+    filtered = rows[:, :, 1:].reshape(images, height * width, channels)
+    # One row and one column of zeros stand before the image.
+    out = np.zeros((images, (height + 1) * (width + 1), channels), dtype=np.int16)
+    for diagonal in range(height + width - 1):
+        top = max(0, diagonal - width + 1)
+        count = min(height, diagonal + 1) - top
+        first = (top + 1) * (width + 1) + diagonal - top + 1
+
+        def along(start: int) -> np.ndarray:
+            return out[:, start : start + (count - 1) * width + 1 : width]
+
+        left, up, corner = along(first - 1), along(first - width - 1), along(first - width - 2)
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(
+            (to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner)
+        )
+        guess = np.choose(kinds[:, top : top + count], [np.int16(0), left, up, (left + up) >> 1, nearest])
+        start, step = top * width + diagonal - top, max(1, width - 1)
+        along(first)[:] = (filtered[:, start : start + (count - 1) * step + 1 : step] + guess) & 255
+    pixels = out.reshape(images, height + 1, width + 1, channels)[:, 1:, 1:]
+    return pixels.astype(np.uint8).reshape(images, -1)
+
+
+def decode_pngs(files: Iterable[bytes | None]) -> list[tuple[int, int, int, np.ndarray] | PngError]:
+    """:func:`decode_png` of each file, with the error in place of an image that does not decode."""
+    found: list = []
+    filtered = defaultdict(list)
+    for number, data in enumerate(files):
+        try:
+            channels, rows = read_rows(data)
+        except PngError as error:
+            found.append(error)
+            continue
+        height, width = rows.shape[0], (rows.shape[1] - 1) // channels
+        found.append((height, width, channels, rows[:, 1:].reshape(-1)))
+        if rows[:, 0].any():
+            filtered[height, width, channels].append((number, rows))
+    for (height, width, channels), images in filtered.items():
+        together = max(1, VALUES_AT_ONCE // (height * width * channels))
+        for start in range(0, len(images), together):
+            numbers, rows = zip(*images[start : start + together])
+            for number, pixels in zip(numbers, undo_filters(np.stack(rows), channels)):
+                found[number] = (height, width, channels, pixels)
+    return found
 
 
 def decode_png(data: bytes | None) -> tuple[int, int, int, np.ndarray]:
     """``(height, width, channels, pixels)`` with pixels row-major, channels innermost; raises ``PngError``."""
+    (image,) = decode_pngs([data])
+    if isinstance(image, PngError):
+        raise image
+    return image
+
+
+def read_rows(data: bytes | None) -> tuple[int, np.ndarray]:
+    """The channels of a file and its rows, each led by its filter type; raises ``PngError``."""
     if not data:
         raise PngError("empty")
     if not data.startswith(SIGNATURE):
@@ -104,5 +131,9 @@ def decode_png(data: bytes | None) -> tuple[int, int, int, np.ndarray]:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise PngError("deflate") from exc
-    pixels = _unfilter(raw, height, width, channels)
-    return height, width, channels, pixels.reshape(-1)
+    if len(raw) != height * (width * channels + 1):
+        raise PngError("size")
+    rows = np.frombuffer(raw, dtype=np.uint8).reshape(height, -1)
+    if rows[:, 0].max() > 4:
+        raise PngError("filter")
+    return channels, rows

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from inkstone.functions.png import PngError, decode_png
+from inkstone.functions.png import PngError, decode_png, decode_pngs
 from inkstone.functions.png_write import gray_png
 
 
@@ -79,3 +79,16 @@ def test_truncated_and_corrupt():
     broken[40] ^= 0xFF  # made up for the test: a flipped byte inside IDAT
     with pytest.raises(PngError):
         decode_png(bytes(broken))
+
+
+def test_a_batch_of_mixed_files_decodes_like_each_alone():
+    rng = np.random.default_rng(8)
+    shapes = [(5, 7, 3), (5, 7, 3), (1, 1, 1), (6, 1, 1), (1, 6, 4), (5, 7, 3)]
+    colours = {1: 0, 3: 2, 4: 6}
+    images = [rng.integers(0, 256, size=s).astype(np.uint8) for s in shapes]
+    filters = [[4, 3, 2], [0], [4], [3, 4], [1], [2, 1, 4, 3, 0]]
+    files = [encode(i[:, :, 0] if i.shape[2] == 1 else i, colours[i.shape[2]], f) for i, f in zip(images, filters)]
+    found = decode_pngs([*files[:3], b"", *files[3:]])
+    assert isinstance(found.pop(3), PngError)
+    for image, (*shape, pixels) in zip(images, found):
+        assert tuple(shape) == image.shape and np.array_equal(pixels, image.reshape(-1))
