@@ -6,13 +6,16 @@ writes Parquet (or text) with overwrite, so a re-run replaces its own output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkstone.functions.pixels import denormalize_bytes, resize_udf, scale_unit
 from inkstone.functions.png_write import encode_gray_png
 from inkstone.plans import feed, glyphs, history
+from inkstone.sources.image_folder import read_image_folder
 from inkstone.sources.tables import read_table
 
 
@@ -85,6 +88,35 @@ def write_contact_sheets(sheets: DataFrame, out: str) -> None:
     ).write.mode("overwrite").parquet(out)
 
 
+def write_files(files: DataFrame, folder: str) -> int:
+    """One file per row of ``file_name, content`` in ``folder``, written by the tasks; returns their number.
+
+    A file appears under its name only once it is whole, and a task that runs again writes the same files. The
+    folder must be on storage that all executors share and pyarrow can open (a mounted path, HDFS, S3, GCS).
+    """
+
+    def run(batches):
+        storage, root = FileSystem.from_uri(folder)
+        storage.create_dir(root, recursive=True)
+        attempt = TaskContext.get().taskAttemptId()
+        for batch in batches:
+            for name, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                with storage.open_output_stream(f"{root}/.{name}.{attempt}") as stream:
+                    stream.write(content)
+                storage.move(f"{root}/.{name}.{attempt}", f"{root}/{name}")
+            yield pa.RecordBatch.from_pydict({"files": pa.array([batch.num_rows], pa.int64())})
+
+    written = files.select("file_name", "content").mapInArrow(run, "files long")
+    return written.agg(F.sum("files")).first()[0] or 0
+
+
+def write_training_images(images: DataFrame, folder: str) -> int:
+    """One 8-bit gray PNG file per sample, named ``train_image_<msg_id>_<position>.png``."""
+    name = F.format_string("train_image_%d_%d.png", "msg_id", "position")
+    png = encode_gray_png(F.col("bytes"), F.col("height"), F.col("width"))
+    return write_files(images.select(name.alias("file_name"), png.alias("content")), folder)
+
+
 def write_decoded(files: DataFrame, out: str) -> None:
     """``out/images`` (decoded pixels) and ``out/quarantine`` (undecodable files with their path and error)."""
     decoded = glyphs.decode_files(files.select("path", "content")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,9 +166,14 @@ def snapshot_histories(spark: SparkSession, data_dir: str, out: str) -> None:
     write_history_snapshots(series, runs, out)
 
 
+def import_images(spark: SparkSession, folder: str, out: str) -> None:
+    """The table ``out/glyph_files.parquet`` of an image folder, so that each file is opened once for all later jobs."""
+    read_image_folder(spark, folder).write.mode("overwrite").parquet(f"{out}/glyph_files.parquet")
+
+
 def export_images(spark: SparkSession, data_dir: str, out: str) -> None:
     lines = read_table(spark, data_dir, "feed_messages").where(F.col("feed") == "train")
-    feed.write_training_images(feed.training_images(feed.valid_samples(lines)), out)
+    write_training_images(feed.training_images(feed.valid_samples(lines)), out)
 
 
 def evaluation_reports(spark: SparkSession, data_dir: str, out: str) -> None:
@@ -176,6 +213,7 @@ def train_step(spark: SparkSession, data_dir: str, out: str) -> None:
 
 
 WRITERS = {
+    "import_images": import_images,
     "ingest_feed": ingest_feed,
     "ingest_folder": ingest_folder,
     "check_shapes": check_shapes,

@@ -77,3 +77,18 @@ def test_rebatched_samples_and_training_step(spark, sf001):
     assert parameters.select(F.sum(F.size("value"))).first()[0] == 548_263
     assert parameters.where(F.exists("m", lambda m: m != 0)).count() > 0
     assert spark.read.parquet(f"{out}/metrics").count() == 1
+
+
+def test_training_images_are_files_that_decode_to_their_bytes(spark, sf001):
+    from inkstone.plans import glyphs
+    from inkstone.sources.image_folder import read_image_folder
+
+    out = fresh()
+    outputs.export_images(spark, sf001, out)
+    name = F.format_string("train_image_%d_%d.png", "msg_id", "position")
+    want = feed.export_training_images(spark, sf001).select(name.alias("name"), F.col("bytes").alias("pixels"))
+    got = glyphs.decoded_images(read_image_folder(spark, out)).select(
+        F.substring_index("path", "/", -1).alias("name"), "pixels"
+    )
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0

@@ -1,4 +1,4 @@
-"""Feed lines read as text files, and the MLlib vector boundary."""
+"""Feed lines read as text files, image folders, and the MLlib vector boundary."""
 
 import tempfile
 
@@ -38,3 +38,19 @@ def test_equal_text_lines_count_as_often_as_sent(spark, tmp_path):
     first, again = (read_feed_text(spark, str(tmp_path)).collect() for _ in range(2))
     assert [r.value for r in first] == ['{"a": 1}', '{"a": 1}', '{"b": 2}']
     assert len({r.msg_id for r in first}) == 3 and {r.msg_id for r in first} == {r.msg_id for r in again}
+
+
+def test_an_image_folder_gives_the_same_samples_as_its_table(spark, tmp_path, odd_dir):
+    from inkstone.plans import glyphs, outputs
+
+    table = spark.read.parquet(f"{odd_dir}/glyph_files.parquet").dropDuplicates(["path"])
+    last_three = F.substring_index("path", "/", -3)
+    for row in table.where("content is not null").select(last_three.alias("path"), "content").collect():
+        file = tmp_path / "images" / row.path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(row.content)
+    outputs.import_images(spark, str(tmp_path / "images"), str(tmp_path / "tables"))
+    got = glyphs.ingest_glyph_folder(spark, str(tmp_path / "tables")).withColumn("path", last_three)
+    want = glyphs.glyph_samples(table).withColumn("path", last_three)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
