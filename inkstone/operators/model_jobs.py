@@ -13,6 +13,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,13 +228,14 @@ PASS_SCHEMA = T.StructType(
     ]
 )
 
-def training_pass(df: DataFrame, params: Params, model=None, input_col: str = "values", label_col: str = "label"):
+def training_pass(df: DataFrame, params: Params | Broadcast, model=None, input_col: str = "values", label_col: str = "label"):
     """One pass over a batch: per-task gradient sums by weight chunk (``kind = 'g'``) and per-task class-count
-    cells with loss sums (``kind = 'c'``), both computed from the weights given (before any update)."""
+    cells with loss sums (``kind = 'c'``), both computed from the weights given (before any update). A caller that
+    broadcasts the weights itself can release them after the pass."""
     model = model or GlyphCNN()
     spark = df.sparkSession
     ship_package(spark)
-    weights = spark.sparkContext.broadcast(params)
+    weights = params if isinstance(params, Broadcast) else spark.sparkContext.broadcast(params)
     tensors = list(model.tensors)
 
     def run(it):
@@ -380,7 +382,9 @@ def gradient_step(
     spread_df = df.select(input_col, label_col)
     if spread:
         spread_df = spread_df.repartition(spark.sparkContext.defaultParallelism)
-    rows = _arrow_frame(reduce_pass(training_pass(spread_df, params, model, input_col, label_col)))
+    weights = spark.sparkContext.broadcast(params)
+    rows = _arrow_frame(reduce_pass(training_pass(spread_df, weights, model, input_col, label_col)))
+    weights.destroy()
     shapes = dict(model.tensors)
     flat = {name: np.zeros(int(np.prod(shape))) for name, shape in shapes.items()}
     found = []
