@@ -169,13 +169,22 @@ def _sample_json(pixels: Column, label: Column, features: int = 1024) -> Column:
     return F.concat(F.substring_index(body, "}", 1), F.lit(',"label":'), label.cast("int").cast("string"), F.lit("}"))
 
 
-def feed_batches(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE) -> DataFrame:
-    """Class-ordered batches of ``batch_size`` samples, one JSON line each: ``batch_id, n, labels, value``.
+def in_feed_order(samples: DataFrame) -> DataFrame:
+    """Samples with their place in the feed as ``rank``, from 1.
 
-    Samples are ordered by folder name in code-point order (the alias folder 0 sorts between & and 1), then by
-    path; the global sequence number comes from a range-partitioned scan, so no single task sorts everything.
+    They are ordered by folder name in code-point order (the alias folder 0 sorts between & and 1), then by path; the
+    ranks come from a range-partitioned scan, so no single task sorts everything.
     """
-    numbered = ordered_scan(samples.select("folder", "path", "label", "pixels"), [], ["folder", "path"], rank="rank")
+    return ordered_scan(samples.select("folder", "path", "label", "pixels"), [], ["folder", "path"], rank="rank")
+
+
+def feed_batches(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE) -> DataFrame:
+    """Class-ordered batches of ``batch_size`` samples, one JSON line each: ``batch_id, n, labels, value``."""
+    return batch_lines(in_feed_order(samples), batch_size)
+
+
+def batch_lines(numbered: DataFrame, batch_size: int) -> DataFrame:
+    """The batches of :func:`feed_batches` from samples that have their ``rank``."""
     seq = F.col("rank") - 1
     parts = numbered.select(
         (seq / batch_size).cast("long").alias("batch_id"),
@@ -209,14 +218,14 @@ def roundtrip(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE) -> DataFram
     """Publish the samples as feed lines, parse them back with the feed rules, and compare pixel by pixel."""
     from inkstone.plans.feed import parse_feed
 
-    numbered = ordered_scan(samples.select("folder", "path", "label", "pixels"), [], ["folder", "path"], rank="rank")
+    numbered = in_feed_order(samples)
     seq = F.col("rank") - 1
     exported = numbered.select(
         (seq / batch_size).cast("long").alias("batch_id"),
         (seq % batch_size).cast("int").alias("position"),
         F.col("pixels").alias("sent"),
     )
-    lines = feed_batches(samples, batch_size).select(
+    lines = batch_lines(numbered, batch_size).select(
         F.col("batch_id").alias("msg_id"), F.lit("train").alias("feed"), F.current_timestamp().alias("sent_at"), "value"
     )
     parsed = parse_feed(lines).where(F.col("reason").isNull())
