@@ -65,10 +65,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.from_json(wrapped, f"array<{VARIANT_SCHEMA}>", strict),
         lambda line: F.transform_values(line, lambda _, sample: F.transform_values(sample, lambda _k, x: number(x))),
     )
-    found = F.coalesce(typed, any_type)
-    only = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
-    parsed = F.when(~F.exists(F.map_values(only), lambda sample: sample.isNull()), only)
-    once = lines.select("msg_id", "feed", "sent_at", F.inline(F.array(F.struct(parsed.alias("parsed")))))
+    # Each lambda names a value that is used twice, so that it is computed once.
+    only = F.transform(F.array(F.coalesce(typed, any_type)), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    parsed = F.transform(only, lambda line: F.when(~F.exists(F.map_values(line), lambda sample: sample.isNull()), line))
+    once = lines.select("msg_id", "feed", "sent_at", F.explode(parsed).alias("parsed"))
     return once.withColumn("line_reason", line_reason(F.col("parsed")))
 
 
