@@ -19,8 +19,21 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}"
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
-PHONE = r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,5}|\(?[2-9][0-9]{2}\)?[ .-][2-9][0-9]{2}[ .-][0-9]{4}"
-CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
+AMERICAN = r"\(?[2-9][0-9]{2}\)?[ .-][2-9][0-9]{2}[ .-][0-9]{4}"
+#: Values that may follow a number after one space; a number never runs on into them.
+DOTTED = rf"[\w.%+-]+@|(?:{IPV4}|{DATE}|{SOCIAL})(?![\w-])"
+FOURS = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?:(?:[ -][0-9]{4}){4})*+(?![ -][0-9]{4}(?![0-9-]))"
+NEXT = rf"{DOTTED}|{AMERICAN}(?![\w-])|[0-9]{{13}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4}}|{FOURS}"
+#: Country codes by the number of digits after them, where all numbers of a country have equally many.
+PLANS = {10: "1|7|30|44|52|57|90|91", 9: "27|33|34|40|41|48|56|61|351|380|420|421", 8: "45|47|65|852"}
+FIXED = "|".join(rf"(?:{codes})(?:[ .()-]{{0,2}}[0-9]){{{n}}}" for n, codes in PLANS.items())
+#: Elsewhere 8 to 15 digits; a part of five digits or more is the last, but for an extension after a hyphen.
+VARIED = (rf"[0-9](?:[0-9]|[ .()-]{{1,2}}(?!{DOTTED})[0-9]){{7}}"
+          rf"(?:[0-9]|(?:-|(?<![0-9]{{5}})[ .()-]{{1,2}})(?!{NEXT})[0-9]){{0,7}}")
+PHONE = rf"\+(?:(?:{FIXED})(?![\w-])|{VARIED})|{AMERICAN}"
+#: A run of digits that holds a card number, perhaps with a short number before or after it.
+CARD = (rf"[0-9](?:[0-9]|[ -](?!{DOTTED}|{AMERICAN}(?![\w-]))[0-9]){{12}}"
+        rf"(?:[0-9]|(?<![0-9]{{5}})[ -](?!{NEXT})[0-9]){{0,10}}")
 #: Candidates for all formats; which one a match has is settled by its own pattern and checks.
 CANDIDATE = rf"{EMAIL}|(?<![\w.+-])(?:{IPV4}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![\w-])"
 
@@ -120,17 +133,27 @@ def _phone(key: str) -> str:
 
 
 def _card(key: str) -> str:
-    """Card numbers with a right check digit keep their first digit; the check digit is worked out anew."""
+    """Card numbers with a right check digit keep their first digit; the check digit is worked out anew.
+
+    The card is the part of the match, from one gap to another, whose check digit is right; 16 digits go first.
+    """
     body = _let("substr(d, 2, length(d) - 2)", "e", _digit_string("card", key, "e"))
     checked = _let(f"left(d, 1) || {body}", "b", f"b || ((10 - {_luhn_sum('b', 1)} % 10) % 10)")
-    return _let(_digits("m"), "d", f"if({_luhn_sum('d', 0)} % 10 = 0, {_let(checked, 'n', _refill('m', 'n'))}, m)")
+    gaps = "filter(sequence(0, length(m) + 1), i -> i = 0 or i > length(m) or substr(m, i, 1) in (' ', '-'))"
+    parts = _let(gaps, "g", "flatten(transform(g, a -> transform(filter(g, z -> z - a > 13), z -> "
+                            f"named_struct('a', a, 'z', z, 'd', {_digits('substr(m, a + 1, z - a - 1)')}))))")
+    cards = f"filter(p, c -> length(c.d) between 13 and 19 and {_luhn_sum('c.d', 0)} % 10 = 0)"
+    first = _let(parts, "p", _let(cards, "q", "get(filter(q, c -> length(c.d) = 16) || q, 0)"))
+    new = _let("c.d", "d", _let(checked, "n", _refill("substr(m, c.a + 1, c.z - c.a - 1)", "n")))
+    return _let(first, "c", f"if(c is null, m, left(m, c.a) || {new} || substr(m, c.z))")
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_values``: every text with its personal values replaced, and how many were.
 
     Replaced are e-mail names, IPv4 addresses, dates from 1900 to 2099, social security numbers, phone numbers and
-    payment card numbers. Values that fail their format's checks stay as they are. A null text stays null with no
+    payment card numbers. Values that fail their format's checks stay as they are. In countries whose phone
+    numbers vary in length, a short number right after one written in short parts counts as part of it. A null text stays null with no
     values; repeated rows give equal results; other columns are ignored; an empty table gives an empty result.
     ``key`` decides the pseudonyms and must be kept secret; letters, digits and ``._-`` are allowed.
     """
