@@ -19,7 +19,7 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}"
 SOCIAL = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
-AMERICAN = r"\(?[2-9][0-9]{2}\)?[ .-][2-9][0-9]{2}[ .-][0-9]{4}"
+AMERICAN = r"(?:1(?:[ .-]|(?=\()))?\(?[2-9][0-9]{2}(?:\)[ .-]?|[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
 #: Values that may follow a number after one space; a number never runs on into them.
 DOTTED = rf"[\w.%+-]+@|(?:{IPV4}|{DATE}|{SOCIAL})(?![\w-])"
 FOURS = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?:(?:[ -][0-9]{4}){4})*+(?![ -][0-9]{4}(?![0-9-]))"
@@ -127,7 +127,7 @@ def _phone(key: str) -> str:
     pair = _feistel("phone", key, f"{part(1, 3)} - 200", f"({part(4, 3)} - 200) * 10000 + {part(7, 4)}", "800", "8000000")
     american = _let(pair, "p", "left(d, length(d) - 10) || (p.l + 200) || (p.r div 10000 + 200) || lpad(p.r % 10000, 4, '0')")
     other = f"left(d, 2) || {_let('substr(d, 3)', 'e', _digit_string('phone-abroad', key, 'e'))}"
-    new = (f"case when (length(d) = 10 and m not like '+%' or length(d) = 11 and m like '+1%') and {part(1, 3)} >= 200 "
+    new = (f"case when (length(d) = 10 and m not like '+%' or length(d) = 11 and m rlike '^[+]?1') and {part(1, 3)} >= 200 "
            f"and {part(4, 3)} >= 200 then {american} when m like '+%' and length(d) between 8 and 15 then {other} else d end")
     return _let(_digits("m"), "d", _let(new, "n", _refill("m", "n")))
 
