@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from inkstone.functions.pixels import from_vector, to_vector
@@ -40,6 +41,17 @@ def test_equal_text_lines_count_as_often_as_sent(spark, tmp_path):
     assert len({r.msg_id for r in first}) == 3 and {r.msg_id for r in first} == {r.msg_id for r in again}
 
 
+def test_feed_files_are_numbered_line_by_line(spark, tmp_path):
+    from inkstone.sources.feed_text import number_lines
+
+    batches = [pa.record_batch({"file": files}) for files in (["a", "a"], ["a", "b"], ["b", "c"])]
+    assert [b.column("position").to_pylist() for b in number_lines(iter(batches))] == [[0, 1], [2, 0], [1, 0]]
+    # Broken lines made up for the test: each must arrive as it was sent.
+    lines = [' {"a": "x,y"} ', '"quoted" , \\" b', "\t# c", "\\", '"', "é\x00\x01z", "null"]
+    (tmp_path / "feed.jsonl").write_text("\n".join(lines), newline="")
+    assert [r.value for r in read_feed_text(spark, str(tmp_path)).orderBy("sent_at").collect()] == lines
+
+
 def test_an_image_folder_gives_the_same_samples_as_its_table(spark, tmp_path, odd_dir):
     from inkstone.plans import glyphs, outputs
 
