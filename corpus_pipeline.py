@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: drop toxic texts, copies, near copies and benchmark leaks, then pack the rest.
 
 Every stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is written as Parquet and read back as the
-``docs`` of the next stage. All but the last return the columns they were given.
+``docs`` of the next stage. All but the last return the columns they were given. Rows are told apart by ``doc_id``; the
+first stage sees to it that every row has one of its own.
 """
 
 from __future__ import annotations
@@ -26,8 +27,28 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["dropped id"], "left_anti")
 
 
+def with_own_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` of its own in every row.
+
+    Of rows that share an id, one keeps it. The others, and rows without an id, get new ids above all given ones, so
+    that of equal texts the one with a given id is kept.
+    """
+    shared = docs.groupBy(F.col("doc_id").alias("shared id")).count().where("count > 1 or `shared id` is null").drop("count")
+    if shared.isEmpty():
+        return docs
+    same = docs["doc_id"].eqNullSafe(shared["shared id"])
+    place = F.struct(F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("number"))
+    rows = Workspace(spark, "document-ids").store(docs.join(shared, same, "left_semi").withColumn("own place", place))
+    keepers = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("own place").alias("kept place")).select("kept place")
+    greatest = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    new = F.when(F.col("kept place").isNull(), F.col("own place.number") + greatest + 1).otherwise(F.col("doc_id"))
+    renamed = rows.join(keepers, rows["own place"] == keepers["kept place"], "left").withColumn("doc_id", new)
+    return docs.join(shared, same, "left_anti").unionByName(renamed.select(docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier accepts; it learns from the labelled ones among ``docs``."""
+    docs = with_own_ids(spark, docs)
     return without(docs, classify_toxicity(docs, read_table(spark, data_dir, "labels")).where("predicted = 1"))
 
 
