@@ -99,14 +99,20 @@ def run_confusion(score_log: DataFrame) -> DataFrame:
     return dense_confusion(counts, ["run_id"])
 
 
-def running_scores(batch_metrics: DataFrame, expected_batches: int = EXPECTED_TEST_BATCHES) -> DataFrame:
-    """Per-batch metrics summed over micro-batches 1..m of the run and divided by a fixed expected count."""
+def running_scores(
+    batch_metrics: DataFrame, expected_batches: int = EXPECTED_TEST_BATCHES, sample: DataFrame | None = None
+) -> DataFrame:
+    """Per-batch metrics summed over micro-batches 1..m of the run and divided by a fixed expected count.
+
+    ``sample`` is a table with ``run_id`` and ``micro_batch`` that is quicker to read than the metrics.
+    """
     scanned = ordered_scan(
-        batch_metrics,
+        batch_metrics.select("run_id", "micro_batch", *METRICS),
         ["run_id"],
         ["micro_batch"],
         rank="batches",
         totals={m: f"sum_{m}" for m in METRICS},
+        sample=sample,
     )
     return scanned.select(
         "run_id",
@@ -125,7 +131,8 @@ def cumulative_cells(score_log: DataFrame) -> DataFrame:
     """
     usable = usable_samples(score_log)
     cells = usable.groupBy("run_id", "micro_batch", "label", "prediction").agg(F.count(F.lit(1)).alias("cnt"))
-    batches = ordered_scan(cells.select("run_id", "micro_batch").distinct(), ["run_id"], ["micro_batch"], rank="r")
+    batches = ordered_scan(
+        cells.select("run_id", "micro_batch").distinct(), ["run_id"], ["micro_batch"], rank="r", sample=score_log)
     last = batches.groupBy("run_id").agg(F.max("r").alias("last_r"))
     changes = cells.join(batches, ["run_id", "micro_batch"]).select("run_id", "label", "prediction", "r", "cnt")
     running = ordered_scan(
@@ -373,7 +380,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_scores(per_batch_metrics(_scores(spark, data_dir)))
+    return running_scores(per_batch_metrics(_scores(spark, data_dir)), sample=_scores(spark, data_dir))
 
 
 def cumulative_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

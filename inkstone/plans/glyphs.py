@@ -169,18 +169,20 @@ def _sample_json(pixels: Column, label: Column, features: int = 1024) -> Column:
     return F.concat(F.substring_index(body, "}", 1), F.lit(',"label":'), label.cast("int").cast("string"), F.lit("}"))
 
 
-def in_feed_order(samples: DataFrame) -> DataFrame:
-    """Samples with their place in the feed as ``rank``, from 1.
+def in_feed_order(samples: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Samples with their place in the feed as ``rank``, from 1; ``files`` is the listing they were decoded from.
 
     They are ordered by folder name in code-point order (the alias folder 0 sorts between & and 1), then by path; the
     ranks come from a range-partitioned scan, so no single task sorts everything.
     """
-    return ordered_scan(samples.select("folder", "path", "label", "pixels"), [], ["folder", "path"], rank="rank")
+    listing = None if files is None else labelled_files(files)
+    return ordered_scan(
+        samples.select("folder", "path", "label", "pixels"), [], ["folder", "path"], rank="rank", sample=listing)
 
 
-def feed_batches(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE) -> DataFrame:
+def feed_batches(samples: DataFrame, batch_size: int = FEED_BATCH_SIZE, files: DataFrame | None = None) -> DataFrame:
     """Class-ordered batches of ``batch_size`` samples, one JSON line each: ``batch_id, n, labels, value``."""
-    return batch_lines(in_feed_order(samples), batch_size)
+    return batch_lines(in_feed_order(samples, files), batch_size)
 
 
 def batch_lines(numbered: DataFrame, batch_size: int) -> DataFrame:
@@ -305,7 +307,8 @@ def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_glyph_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_batches(glyph_samples(_files(spark, data_dir), split="train"))
+    files = _files(spark, data_dir)
+    return feed_batches(glyph_samples(files, split="train"), files=files)
 
 
 def epoch_expansion(spark: SparkSession, data_dir: str) -> DataFrame:

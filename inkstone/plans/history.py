@@ -140,6 +140,7 @@ def numbered_history(step_log: DataFrame, train_runs: DataFrame) -> DataFrame:
         ["batch_time"],
         rank="step",
         means={m: f"smooth_{m}" for m in METRICS},
+        sample=step_log,
     )
     epoch = F.floor(F.col("step") / _steps_per_epoch())
     return scanned.select(

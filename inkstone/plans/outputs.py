@@ -157,7 +157,7 @@ def publish_feed(spark: SparkSession, data_dir: str, out: str, split: str = "tra
     files = read_table(spark, data_dir, "glyph_files")
     glyphs.unknown_folders(files).write.mode("overwrite").parquet(f"{out}/unknown_folders")
     samples = glyphs.glyph_samples(files, split=split)
-    glyphs.write_feed_lines(glyphs.feed_batches(samples), f"{out}/lines")
+    glyphs.write_feed_lines(glyphs.feed_batches(samples, files=files), f"{out}/lines")
 
 
 def snapshot_histories(spark: SparkSession, data_dir: str, out: str) -> None:

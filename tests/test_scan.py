@@ -82,3 +82,19 @@ def test_one_group_spans_several_slices_and_nothing_stays_cached(spark):
     got = ordered_scan(df, ["k"], ["t"], rank="r", lead="next", partitions=8)
     assert got.where("r <> t + 1 or (next is null and t < 3999) or next <> t + 1").count() == 0
     assert not df.is_cached
+
+
+def test_running_exclusive_or_and_no_files_left_behind(spark):
+    """Groups by name and time, one of them with most rows: both the order and the keys need several columns."""
+    df = spark.range(2000).selectExpr(
+        "if(id % 3 = 0, 'b', if(id % 50 = 1, null, 'a')) as k", "timestamp_seconds(id div 2) as t", "id % 2 as u",
+        "xxhash64(id) as h")
+    got = ordered_scan(df, ["k"], ["t", "u"], xors={"h": "x"}, rank="r", partitions=9)
+    w = Window.partitionBy("k").orderBy("t", "u")
+    want = df.withColumn("r", F.row_number().over(w).cast("long")).withColumn("x", F.bit_xor("h").over(w))
+    assert got.select(want.columns).exceptAll(want).count() == 0 and got.count() == 2000
+
+
+def test_empty_input(spark):
+    df = spark.range(0).selectExpr("id as k", "id as t")
+    assert ordered_scan(df, ["k"], ["t"], rank="r", lead="n").collect() == []
