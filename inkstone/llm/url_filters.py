@@ -1,7 +1,7 @@
 """Allow or block web pages by rules for hosts and paths, and judge all other hosts by the links between hosts.
 
 Trust flows from hosts with allowed pages to those they link to; distrust flows from hosts with blocked pages back to
-those that link to them. A host with more distrust than trust is blocked.
+those that link to them. A host with far more distrust than trust is blocked.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from inkstone.llm.storage import Workspace
 
-#: Part of a host's trust or distrust that it hands on; the rest returns to the hosts it started from.
+#: Part of a host's trust or distrust that it hands on.
 DAMPING = 0.85
-#: After 30 rounds less than 1% of the weight is still on its way.
-ROUNDS = 30
+#: After 25 rounds less than 2% of the weight is still on its way.
+ROUNDS = 25
 #: Rounds that are planned together before their result is written.
 ROUNDS_PER_STEP = 5
-#: Share of distrust from which a host is blocked.
-BLOCKED_FROM = 0.5
+#: Share of distrust from which a host is blocked: three times as much distrust as trust.
+BLOCKED_FROM = 0.75
 #: Absolute links of anchor elements; a scan never runs past the next tag.
 LINK = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*((?:https?:)?//[^\s"'<>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,21 +63,20 @@ def propagate(links: DataFrame, seeds: DataFrame, workspace: Workspace, rounds:
     """``kind, host, weight`` by personalised PageRank, for several kinds of weight at once.
 
     ``links`` has ``kind, source, target, share``, the shares of a source adding up to 1; ``seeds`` has ``kind, host,
-    start``, the starts of a kind adding up to 1. What a host without links holds returns to the seeds. Weights of one
-    host's links are summed inside tasks before they are shuffled.
+    start``. Every round, each host has its start and what the hosts that link to it hand on. In PageRank what hosts
+    without links hold returns to the seeds; that only scales all weights of a kind, which add up to 1 in the end.
+    Weights for one host are summed inside tasks before they are shuffled.
     """
-    weights = seeds.select("kind", "host", F.col("start").alias("weight"))
+    started = seeds.select("kind", "host", F.col("start").alias("weight"))
+    weights = started
     for number in range(1, rounds + 1):
-        sent = weights.withColumnRenamed("host", "source").join(links, ["kind", "source"]).groupBy("kind", F.col("target").alias("host")).agg(
-            F.sum(F.col("weight") * F.col("share") * DAMPING).alias("part"))
-        arrived = sent.withColumn("start", F.lit(0.0)).unionByName(seeds.withColumn("part", F.lit(0.0)))
-        both = arrived.groupBy("kind", "host").agg(F.sum("part").alias("part"), F.sum("start").alias("start"))
-        returned = both.groupBy("kind").agg((1 - F.sum("part")).alias("returned"))
-        weights = both.join(F.broadcast(returned), "kind").select(
-            "kind", "host", (F.col("part") + F.col("start") * F.col("returned")).alias("weight"))
-        if number % ROUNDS_PER_STEP == 0 or number == rounds:
+        handed = weights.withColumnRenamed("host", "source").join(links, ["kind", "source"]).select(
+            "kind", F.col("target").alias("host"), F.col("weight") * F.col("share") * DAMPING)
+        weights = handed.union(started).toDF("kind", "host", "weight").groupBy("kind", "host").agg(F.sum("weight").alias("weight"))
+        if number % ROUNDS_PER_STEP == 0:
             weights = workspace.store(weights)
-    return weights
+    sums = weights.groupBy("kind").agg(F.sum("weight").alias("all"))
+    return weights.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("weight"))
 
 
 def host_verdicts(links: DataFrame, seeds: DataFrame, workspace: Workspace, rounds: int = ROUNDS) -> DataFrame:

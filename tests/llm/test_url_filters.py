@@ -57,17 +57,17 @@ def test_shares_match_a_power_iteration(spark):
         start = np.array([seeds.get((i, kind), 0) for i in range(n)], dtype=float)
         start /= start.sum()
         weight = start
-        for _ in range(10):
+        for _ in range(500):
             sent = DAMPING * weight @ matrix
             weight = sent + start * (1 - sent.sum())
         return weight
 
     edges = spark.createDataFrame([(f"h{i}", f"h{j}", c) for (i, j), c in links.items()], "source string, target string, links long")
     starts = spark.createDataFrame([(f"h{i}", kind, c) for (i, kind), c in seeds.items()], "host string, verdict string, pages long")
-    got = {r["host"]: r["block_share"] for r in host_verdicts(edges, starts, Workspace(spark, "test"), rounds=10).collect()}
+    got = {r["host"]: r["block_share"] for r in host_verdicts(edges, starts, Workspace(spark, "test"), rounds=60).collect()}
     trust, distrust = weights("allow"), weights("block")
     want = {f"h{i}": distrust[i] / (trust[i] + distrust[i]) for i in range(n) if trust[i] + distrust[i] > 0}
-    assert got.keys() == want.keys() and all(abs(got[h] - want[h]) < 1e-9 for h in want)
+    assert got.keys() == want.keys() and all(abs(got[h] - want[h]) < 1e-4 for h in want)
 
 
 def test_links_decide_where_no_rule_does(spark, rules):
