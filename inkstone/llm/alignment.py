@@ -11,6 +11,7 @@ import hashlib
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,8 +30,12 @@ from inkstone.sources.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters of a text above which the slower of two equal encoders is used, whose memory does not grow with runs of spaces.
 LONG_TEXT = 100_000
-#: Windows that a Python worker remembers, and tokens of the longest one it does.
-REMEMBERED_WINDOWS, REMEMBERED_TOKENS = 300_000, 40
+#: Windows that a Python worker remembers, and tokens of the longest one. Common windows come early, so the first are kept.
+REMEMBERED_WINDOWS, REMEMBERED_TOKENS = 250_000, 40
+#: Stands between the ids of both sides of a window.
+NO_TOKEN = 0xFFFFFFFF
+BETWEEN = NO_TOKEN.to_bytes(4, "little")
+NOTHING = (0, 0, b"", b"")
 
 
 def byte_letters() -> dict[int, str]:
@@ -59,10 +64,10 @@ class ByteTokens:
         for content, i in ranks.items():
             self.bytes[i] = content
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) > LONG_TEXT:
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        return self.quick.encode_ordinary(text)
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return self.quick.encode_to_numpy(text, disallowed_special=())
 
 
 class PieceTokens:
@@ -74,26 +79,8 @@ class PieceTokens:
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                       for i, p in enumerate(pieces)]
 
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text, num_threads=1)
-
-
-def align_window(a: Iterable[int], b: Iterable[int], lengths_a: np.ndarray, lengths_b: np.ndarray) -> list[tuple[list[int], list[int]]]:
-    """Smallest groups of tokens ``(ids of a, ids of b)`` that cover the same bytes."""
-    groups = []
-    rest, behind = iter(b), 0
-    held_a, held_b = [], []
-    for token in a:
-        held_a.append(token)
-        behind += lengths_a[token]
-        while behind > 0:
-            other = next(rest)
-            held_b.append(other)
-            behind -= lengths_b[other]
-        if not behind:
-            groups.append((held_a, held_b))
-            held_a, held_b = [], []
-    return groups
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text, num_threads=1), dtype=np.uint32)
 
 
 class Aligner:
@@ -103,39 +90,33 @@ class Aligner:
         self.a, self.b = ByteTokens(byte_file), PieceTokens(piece_file)
         self.lengths = [np.array([len(x) for x in side.bytes]) for side in (self.a, self.b)]
         self.spaced = [np.array([x.startswith(b" ") for x in side.bytes]) for side in (self.a, self.b)]
-        self.known: dict[tuple, tuple[bytes, list[int]]] = {}
+        self.numbers = [str(i) for i in range(max(len(self.a.bytes), len(self.b.bytes)))]
+        self.known: dict[bytes, tuple[bytes, bytes, bytes]] = {}
 
-    def align(self, text: bytes | None) -> tuple[int, int, bytes, list[int]]:
+    def align(self, text: bytes | None) -> tuple[int, int, bytes, bytes]:
         """Tokens on either side, groups written as ``a1,a2|b1;a3|b2,b3``, and the linked pair of each group.
 
-        A pair is coded as ``a * (size of b's vocabulary) + b``. Texts that are empty or that either tokenizer does
-        not give back byte for byte have no tokens.
+        A pair is coded as ``a * (size of b's vocabulary) + b``, in 64 bits. Texts that are empty or that either
+        tokenizer does not give back byte for byte have no tokens.
         """
         if not text:
-            return 0, 0, b"", []
+            return NOTHING
         readable = text.decode("utf-8", "replace")
         a, b = self.a.encode(" " + readable), self.b.encode(readable)
-        whole = b" " + text
-        if b"".join(map(self.a.bytes.__getitem__, a)) != whole or b"".join(map(self.b.bytes.__getitem__, b)) != whole:
-            return 0, 0, b"", []
-        cuts_a, cuts_b = self.anchors(np.array(a), np.array(b), len(whole))
-        groups, links = [], []
-        known = self.known
-        for from_a, to_a, from_b, to_b in zip(cuts_a, [*cuts_a[1:], len(a)], cuts_b, [*cuts_b[1:], len(b)]):
-            key = (*a[from_a:to_a], -1, *b[from_b:to_b])
-            found = known.get(key)
-            if found is None:
-                found = self.describe(a[from_a:to_a], b[from_b:to_b])
-                if len(key) <= REMEMBERED_TOKENS:
-                    if len(known) >= REMEMBERED_WINDOWS:
-                        known.clear()
-                    known[key] = found
-            groups.append(found[0])
-            links += found[1]
-        return len(a), len(b), b";".join(groups), links
+        size = 1 + len(text)
+        if self.lengths[0][a].sum() != size or self.lengths[1][b].sum() != size:
+            return NOTHING
+        cuts_a, cuts_b = self.anchors(a, b, size)
+        ids_a, ids_b = a.tobytes(), b.tobytes()
+        keys = [ids_a[i:j] + BETWEEN + ids_b[k:m] for i, j, k, m in zip(
+            cuts_a, [*cuts_a[1:], len(ids_a)], cuts_b, [*cuts_b[1:], len(ids_b)])]
+        windows = [self.known.get(key) or self.describe(key) for key in keys]
+        if b"".join([w[2] for w in windows]) != b" " + text:
+            return NOTHING
+        return len(a), len(b), b";".join([w[0] for w in windows]), b"".join([w[1] for w in windows])
 
     def anchors(self, a: np.ndarray, b: np.ndarray, size: int) -> tuple[list[int], list[int]]:
-        """Token numbers, on both sides, of the tokens with a leading space that start at the same byte."""
+        """Where the tokens with a leading space that start at the same byte lie in the 32-bit ids of either side."""
         places = []
         for ids, lengths, spaced in zip((a, b), self.lengths, self.spaced):
             numbers = np.flatnonzero(spaced[ids])
@@ -146,13 +127,32 @@ class Aligner:
         token_of_b[starts_b] = numbers_b
         matches = token_of_b[starts_a]
         shared = matches >= 0
-        return numbers_a[shared].tolist(), matches[shared].tolist()
-
-    def describe(self, a: list[int], b: list[int]) -> tuple[bytes, list[int]]:
-        """The groups of one window as text, and the pair that ends each group."""
-        groups = align_window(a, b, *self.lengths)
-        written = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        return written.encode(), [x[-1] * len(self.b.bytes) + y[-1] for x, y in groups]
+        return (numbers_a[shared] * 4).tolist(), (matches[shared] * 4).tolist()
+
+    def describe(self, key: bytes) -> tuple[bytes, bytes, bytes]:
+        """Groups, links and bytes of one window, given as the ids of both sides; the bytes are empty if the sides differ."""
+        ids = array("I", key).tolist()
+        cut = ids.index(NO_TOKEN)
+        bytes_a, bytes_b, numbers, pieces = self.a.bytes, self.b.bytes, self.numbers, len(self.b.bytes)
+        groups, links, group_a, group_b = [], array("q"), [], []
+        rest, ahead = iter(ids[cut + 1 :]), 0
+        for a in ids[:cut]:
+            group_a.append(numbers[a])
+            ahead += len(bytes_a[a])
+            while ahead > 0:
+                b = next(rest)
+                group_b.append(numbers[b])
+                ahead -= len(bytes_b[b])
+            if not ahead:
+                groups.append(f"{','.join(group_a)}|{','.join(group_b)}")
+                links.append(a * pieces + b)
+                group_a, group_b = [], []
+        content = b"".join([bytes_a[i] for i in ids[:cut]])
+        same = content == b"".join([bytes_b[i] for i in ids[cut + 1 :]])
+        found = ";".join(groups).encode(), links.tobytes(), content if same else b""
+        if len(ids) <= REMEMBERED_TOKENS and len(self.known) < REMEMBERED_WINDOWS:
+            self.known[key] = found
+        return found
 
 
 _ALIGNERS: dict[int, Aligner] = {}
@@ -180,8 +180,8 @@ def aligned_documents(docs: DataFrame, byte_file: bytes, piece_file: bytes) -> D
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 rows = [aligner.align(text.as_py()) for text in part.column(1)]
-                offsets = np.cumsum([0, *(len(r[3]) for r in rows)], dtype=np.int32)
-                links = np.fromiter((link for r in rows for link in r[3]), np.int64, offsets[-1])
+                offsets = np.cumsum([0, *(len(r[3]) // 8 for r in rows)], dtype=np.int32)
+                links = np.frombuffer(b"".join([r[3] for r in rows]), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
                      pa.array(np.diff(offsets).astype(np.int64)),

@@ -81,5 +81,5 @@ def test_merging_by_rank_gives_the_ids_of_the_tokenizer():
     rng = random.Random(7)
     for _ in range(5000):
         text = "".join(rng.choices(PARTS + list("abcdeghrst"), k=rng.randint(1, 20)))
-        assert tokens.quick.encode_ordinary(text) == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.encode(text).tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
     assert len(tokens.encode(" " * 3_000_000 + "x")) > 1
