@@ -46,11 +46,11 @@ def network_input_unit(pixels: Column) -> Column:
     return normalize(pixels, F.lit(1), MEAN, STD, scale=1.0)
 
 
-def feed_inputs(feed_messages: DataFrame, feed: str | None = None) -> DataFrame:
-    """Valid feed samples with their network input ``values``."""
+def feed_inputs(feed_messages: DataFrame, feed: str | None = None, to_input=network_input) -> DataFrame:
+    """Valid feed samples with their network input ``values``, made from the pixels by ``to_input``."""
     lines = feed_messages if feed is None else feed_messages.where(F.col("feed") == feed)
     return valid_samples(lines).select(
-        "msg_id", "feed", "sent_at", "position", "label", network_input(F.col("pixels")).alias("values")
+        "msg_id", "feed", "sent_at", "position", "label", to_input(F.col("pixels")).alias("values")
     )
 
 

@@ -2,12 +2,12 @@
 
 import tempfile
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from inkstone.functions.pixels import from_vector, to_vector
 from inkstone.plans import feed
 from inkstone.sources.feed_text import read_feed_text, stream_feed_text
+from inkstone.sources.image_folder import read_image_folder
 from tests import feed_fixtures
 
 
@@ -23,7 +23,7 @@ def test_text_lines_ingest_like_the_table(spark):
     assert got == want
     assert text.select("msg_id").distinct().count() == len(rows)
     stream = stream_feed_text(spark, folder)
-    assert stream.isStreaming and stream.columns == ["msg_id", "feed", "sent_at", "value"]
+    assert stream.isStreaming and stream.columns[:4] == ["msg_id", "feed", "sent_at", "value"]
 
 
 def test_vector_round_trip(spark):
@@ -32,24 +32,34 @@ def test_vector_round_trip(spark):
     assert back == [0.0, 0.5, 1.0]
 
 
-def test_equal_text_lines_count_as_often_as_sent(spark, tmp_path):
-    from inkstone.sources.feed_text import read_feed_text
-
-    (tmp_path / "feed.jsonl").write_text('{"a": 1}\n{"a": 1}\n\n{"b": 2}')
-    first, again = (read_feed_text(spark, str(tmp_path)).collect() for _ in range(2))
-    assert [r.value for r in first] == ['{"a": 1}', '{"a": 1}', '{"b": 2}']
-    assert len({r.msg_id for r in first}) == 3 and {r.msg_id for r in first} == {r.msg_id for r in again}
-
-
-def test_feed_files_are_numbered_line_by_line(spark, tmp_path):
-    from inkstone.sources.feed_text import number_lines
-
-    batches = [pa.record_batch({"file": files}) for files in (["a", "a"], ["a", "b"], ["b", "c"])]
-    assert [b.column("position").to_pylist() for b in number_lines(iter(batches))] == [[0, 1], [2, 0], [1, 0]]
-    # Broken lines made up for the test: each must arrive as it was sent.
-    lines = [' {"a": "x,y"} ', '"quoted" , \\" b', "\t# c", "\\", '"', "é\x00\x01z", "null"]
-    (tmp_path / "feed.jsonl").write_text("\n".join(lines), newline="")
-    assert [r.value for r in read_feed_text(spark, str(tmp_path)).orderBy("sent_at").collect()] == lines
+def test_line_numbers_are_those_of_the_file_however_it_is_split(spark, tmp_path):
+    # Broken lines made up for the test: each must arrive as it was sent, blank and equal ones too.
+    lines = ['{"a": 1}', '{"a": 1}', "", ' {"a": "x,y"} ', '"quoted" , \\" b', "", "\t# c", "\\", '"', "é\x00\x01z", "null"] * 40
+    for name in ("a.jsonl", "b.jsonl"):
+        (tmp_path / name).write_text("\n".join(lines), newline="")
+    whole = read_feed_text(spark, str(tmp_path)).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        split = read_feed_text(spark, str(tmp_path)).orderBy("sent_at").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.file[-7:], r.line, r.value) for r in split] == [(f, i, v) for f in ("a.jsonl", "b.jsonl") for i, v in enumerate(lines)]
+    assert {r.msg_id: r.sent_at for r in whole} == {r.msg_id: r.sent_at for r in split} and len({r.msg_id for r in split}) == 880
+
+
+def test_every_file_is_found_under_its_own_name(spark, tmp_path):
+    """Names made up for the test: hidden, with spaces, signs that addresses encode, and nested deeper than usual."""
+    names = ["train/A/.hidden.png", "train/_trash/_x.png", "train/B /a b.png", "test/#/100%25?.png", "test/Ø/deep/er/é&.PNG", "top.txt"]
+    for name in names:
+        file = tmp_path / "data" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(name.encode())
+    (tmp_path / "data" / "empty").mkdir()
+    rows = read_image_folder(spark, f"file://{tmp_path}").collect()
+    assert {r.path: bytes(r.content) for r in rows} == {f"/data/{n}": n.encode() for n in names}
+    assert all(r.length == len(r.content) for r in rows)
 
 
 def test_an_image_folder_gives_the_same_samples_as_its_table(spark, tmp_path, odd_dir):
