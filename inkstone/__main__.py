@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import argparse
 
-from inkstone.plans import checkpoints, evaluation, feed, glyphs, history, model, outputs, streams
+from inkstone.plans import checkpoints, evaluation, feed, glyphs, history, model, outputs, streams, workflow
 from inkstone.session import build_session
 
-MODULES = (evaluation, checkpoints, history, glyphs, feed, model, streams)
+MODULES = (evaluation, checkpoints, history, glyphs, feed, model, streams, workflow)
 
 
 def find_job(name: str):

@@ -174,6 +174,41 @@ def score(df: DataFrame, params: Params, model=None, input_col: str = "values",
     return df.mapInPandas(run, out_schema)
 
 
+def counts_by_checkpoint(df: DataFrame, weights: dict[str, Params], own: str | None = None, model=None) -> DataFrame:
+    """``tag, label, prediction, n, loss_sum`` of samples ``values, label`` under several sets of weights, in one pass.
+
+    Every sample is scored with all ``weights``, or only with those that its column ``own`` names. Tasks count as they
+    go, so at most one cell per tag, label and prediction leaves a task.
+    """
+    model = model or GlyphCNN()
+    spark = df.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(weights)
+
+    def run(it):
+        from inkstone.operators.network import cross_entropy
+
+        cells: dict[tuple[str, int, int], list] = {}
+        for pdf in _batches(it):
+            x, labels = _stack(pdf["values"]), pdf["label"].to_numpy(dtype=np.int64)
+            for tag, params in shared.value.items():
+                chosen = np.flatnonzero(pdf[own] == tag) if own else np.arange(len(pdf))
+                if not len(chosen):
+                    continue
+                logits = model.forward(params, x[chosen])
+                losses = cross_entropy(logits, labels[chosen])
+                for label, prediction, loss in zip(labels[chosen].tolist(), logits.argmax(axis=1).tolist(), losses.tolist()):
+                    cell = cells.setdefault((tag, label, prediction), [0, 0.0])
+                    cell[0] += 1
+                    cell[1] += loss
+        rows = [(*key, *cell) for key, cell in cells.items()]
+        yield pd.DataFrame(rows, columns=["tag", "label", "prediction", "n", "loss_sum"])
+
+    counted = spread(df.select("values", "label", *([own] if own else []))).mapInPandas(
+        run, "tag string, label int, prediction int, n long, loss_sum double")
+    return counted.groupBy("tag", "label", "prediction").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"))
+
+
 def conv1_feature_maps(df: DataFrame, params: Params, keys: list[str], input_col: str = "values") -> DataFrame:
     """One row per sample and first-layer output channel: ``keys..., channel, map`` (before ReLU)."""
     spark = df.sparkSession

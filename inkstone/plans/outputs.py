@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from inkstone.functions.pixels import denormalize_bytes, resize_udf, scale_unit
 from inkstone.functions.png_write import encode_gray_png
 from inkstone.plans import feed, glyphs, history
-from inkstone.sources.image_folder import read_image_folder
+from inkstone.sources.image_folder import list_tree, read_contents, read_image_folder
 from inkstone.sources.tables import read_table
 
 
@@ -35,6 +35,11 @@ def write_folder_ingestion(files: DataFrame, out: str, size: int = glyphs.IMAGE_
     """``out/samples`` (32 x 32 gray in [0, 1]), ``out/quarantine`` (undecodable files) and
     ``out/unknown_folders`` (folders that are not classes)."""
     glyphs.unknown_folders(files).write.mode("overwrite").parquet(f"{out}/unknown_folders")
+    write_samples(files, out, size)
+
+
+def write_samples(files: DataFrame, out: str, size: int = glyphs.IMAGE_SIZE) -> None:
+    """``out/samples`` and ``out/quarantine`` of the files in known class folders."""
     known = glyphs.labelled_files(files.select("path", "content"))
     decoded = glyphs.decode_files(known).persist(StorageLevel.MEMORY_AND_DISK)
     decoded.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
@@ -48,6 +53,18 @@ def write_folder_ingestion(files: DataFrame, out: str, size: int = glyphs.IMAGE_
     decoded.unpersist()
 
 
+def ingest_image_directory(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The samples of a real folder of images, written with the other tables of :func:`write_folder_ingestion`.
+
+    The folder is listed once; files in folders that are no classes are counted but never opened.
+    """
+    listing = list_tree(spark, folder)
+    glyphs.unknown_folders(listing).write.mode("overwrite").parquet(f"{out}/unknown_folders")
+    known = glyphs.labelled_files(listing).select(*listing.columns)
+    write_samples(read_contents(known, folder), out)
+    return spark.read.parquet(f"{out}/samples")
+
+
 def write_shape_check(files: DataFrame, out: str) -> None:
     """``out/valid`` (images the normaliser takes) and ``out/rejects`` (other channel counts, with a reason)."""
     checked = glyphs.shape_check(glyphs.decoded_images(files.select("path", "content"))).persist(

@@ -113,24 +113,25 @@ def train_online(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_batch_glyph_folder(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
-    """Ten epochs of seeded mini-batches of 64 from fresh weights, scored on the test split after each epoch.
+def train_on_folders(files: DataFrame, out: str, epochs: int) -> list[dict]:
+    """Epochs of seeded mini-batches of 64 from fresh weights, scored on the test split after each; one dict per epoch.
 
     Folder samples are 8-bit gray images scaled once to [0, 1]; the network sees them through the default
     Normalize(0.5, 0.5) applied to the 8-bit values, i.e. ``(gray / 255 - 0.5) / 0.5``, inputs in [-1, 1].
+    Checkpoints are kept under ``out/checkpoints``.
     """
-    out = run_folder(spark, "train_batch_glyph_folder")
-    files = read_table(spark, data_dir, "glyph_files")
 
     def inputs(split: str) -> DataFrame:
         samples = glyph_samples(files, split=split)
         return samples.select(F.col("path").alias("sample"), "label", network_input_unit(F.col("pixels")).alias("values"))
 
-    train = inputs("train")
-    test = inputs("test")
-    rows = list(
-        train_in_batches(train, test, init_parameters(spark), TrainSettings(), epochs, SHUFFLE_SEED, output_dir=out)
-    )
+    start = init_parameters(files.sparkSession)
+    return list(train_in_batches(inputs("train"), inputs("test"), start, TrainSettings(), epochs, SHUFFLE_SEED, output_dir=out))
+
+
+def train_batch_glyph_folder(spark: SparkSession, data_dir: str, epochs: int = 10) -> DataFrame:
+    """Loss and accuracy of each epoch of :func:`train_on_folders`."""
+    rows = train_on_folders(read_table(spark, data_dir, "glyph_files"), run_folder(spark, "train_batch_glyph_folder"), epochs)
     return spark.createDataFrame(
         [(r["epoch"], r["steps"], r["train_loss"], r["test_accuracy"], r["test_loss"]) for r in rows],
         "epoch int, steps long, train_loss double, test_accuracy double, test_loss double",
