@@ -26,7 +26,10 @@ REMEMBERED_WORDS = 500_000
 #: Free places in a sequence above which it is topped up by cutting a piece of an emptier one.
 TOLERATED_PADDING = 16
 _LATIN = re.compile("[a-zß-öø-ÿ]+")
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=\s)")
+#: Punctuation between a Latin letter and white space. The tokenizer parts it from the word, and so does a space.
+_MARKS = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))([!-&(-/:-@\[-`{-~]+)(?=\s)")
+#: Bytes of text that are encoded together; one longer text is encoded alone.
+ENCODED_BYTES = 4_000_000
 
 
 class WordEncoder:
@@ -46,19 +49,25 @@ class WordEncoder:
         hidden = [b for b in range(256) if b not in shown]
         self.letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    def encode(self, text: bytes | None) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit numbers, with the end-of-document id."""
-        text = text or b""
-        if b"<|" not in text:  # names of special tokens keep their case
-            text = _STOP.sub(rb" \1", text.lower())
-        words = text.split()
-        new = set(words).difference(self.known)
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of UTF-8 texts as little-endian unsigned 32-bit numbers, each with the end-of-document id.
+
+        The words that are new in all of the texts are learned together.
+        """
+        split = []
+        for text in texts:
+            text = text or b""
+            if b"<|" not in text:  # names of special tokens keep their case
+                text = _MARKS.sub(rb" \1", text.lower())
+            split.append(text.split())
+        new = set().union(*split).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known, self.older = {}, self.known
-                new = set(words)
+                new = set().union(*split)
             self.learn(new)
-        return b"".join(map(self.known.__getitem__, words)) + END_OF_DOCUMENT.to_bytes(4, "little")
+        end = END_OF_DOCUMENT.to_bytes(4, "little")
+        return [b"".join([*map(self.known.__getitem__, words), end]) for words in split]
 
     def learn(self, words: Iterable[bytes]) -> None:
         rest = []
@@ -181,9 +190,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
         encoder = worker_encoder(shared)
         sequence = TaskContext.get().partitionId() << 40
         names, tokens, held = [], [], 0
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py())
+        for some_names, some_texts in bounded(batches, ENCODED_BYTES):
+            for name, ids in zip(some_names, encoder.encode(some_texts)):
                 names.append(name)
                 tokens.append(ids)
                 held += len(ids) // 4
@@ -197,6 +205,22 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SCHEMA)
 
 
+def bounded(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[list, list]]:
+    """Names and texts of the batches in lists that hold ``size`` bytes of text at most, or one text."""
+    for batch in batches:
+        names, texts, held = [], [], 0
+        for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py() or b""
+            if texts and held + len(text) > size:
+                yield names, texts
+                names, texts, held = [], [], 0
+            names.append(name)
+            texts.append(text)
+            held += len(text)
+        if texts:
+            yield names, texts
+
+
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
