@@ -63,7 +63,8 @@ class BenchmarkSearch:
     def __init__(self, items: Iterable[tuple[int, str]], edit_rate: float = EDIT_RATE):
         """An item of n characters may differ by ``n * edit_rate`` edits. Cut into one piece more than that, at
         least one piece of it is found unchanged wherever the item is, so exact hits of pieces lead to every match."""
-        self.items = [(item_id, text, int(len(text) * edit_rate)) for item_id, text in items if text]
+        # With a space on either side an item is only found as whole words: "ten" is not in "often".
+        self.items = [(item_id, f" {text} ", int(len(text) * edit_rate)) for item_id, text in items if text]
         places = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -79,6 +80,7 @@ class BenchmarkSearch:
         text = plain(text)
         if not text or not self.items:
             return []
+        size, text = len(text), f" {text} "
         begins = defaultdict(set)
         for end, (length, places) in self.pieces.iter(text):
             for number, start in places:
@@ -93,7 +95,7 @@ class BenchmarkSearch:
                 if match and (best is None or match[0] < best[0]):
                     best = (match[0], low + match[1])
             if best:
-                found.append((item_id, *best))
+                found.append((item_id, best[0], min(size, max(0, best[1] - 2))))
         return found
 
 
@@ -129,7 +131,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_rate: float
     """``doc_id, item_id, distance, match_end`` for every benchmark item that a document holds.
 
     Texts are compared as lower-case words without punctuation. An item is held if some part of the document is at
-    most ``edit_rate`` edits per character away from it; items too short for one edit must occur as they are.
+    most ``edit_rate`` edits per character away from it, counting the spaces around its words; items too short for one
+    edit must occur as they are.
     ``match_end`` counts characters of the document's words so written. Null, empty and wordless texts match
     nothing; repeated rows and items each give their own rows; other columns are ignored. Documents are only read,
     never shuffled, once per block of items.

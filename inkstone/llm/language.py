@@ -27,7 +27,6 @@ MIN_MATCH = 5
 #: Bytes saved per byte of text below which the two best languages count as too close to tell apart.
 MARGIN = 0.01
 HELD_OUT_FOLDS, HELD_OUT = 4, 2
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHER = re.compile(r"[\W\d_]+")
 
 
@@ -50,7 +49,7 @@ def language_scorer(dictionaries: dict[str, bytes]):
     lengths = [compressed_length(d, MIN_MATCH) for d in dictionaries.values()]
 
     def score(text: str | None) -> tuple[str, float, float]:
-        if not names or not text or not _LETTER.search(text):
+        if not names or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
         content = letters_only(text)
         pieces = [content[i : i + PIECE] for i in range(0, len(content), PIECE)]
