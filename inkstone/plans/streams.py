@@ -64,12 +64,12 @@ def _evaluate(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def evaluate_checkpoint_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _evaluate(spark, data_dir, "evaluate_checkpoint_stream")
-    return spark.read.parquet(f"{out}/report")
+    return jobs.running_report(spark, out)
 
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _evaluate(spark, data_dir, "stream_confusion_matrix")
-    return spark.read.parquet(f"{out}/confusion")
+    return jobs.stream_confusion(spark, out)
 
 
 def _history(spark: SparkSession, out: str, columns) -> DataFrame:
