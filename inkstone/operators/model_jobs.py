@@ -136,12 +136,14 @@ def _batches(pdf_iter):
             yield pdf.iloc[start : start + ROWS_PER_CALL]
 
 
-def score(df: DataFrame, params: Params, model=None, input_col: str = "values", label_col: str = "label") -> DataFrame:
-    """Add ``logits`` (array<double>), ``prediction`` (first maximum) and ``loss`` (cross-entropy) to ``df``."""
+def score(df: DataFrame, params: Params | Broadcast, model=None, input_col: str = "values", label_col: str = "label") -> DataFrame:
+    """Add ``logits`` (array<double>), ``prediction`` (first maximum) and ``loss`` (cross-entropy) to ``df``.
+
+    A caller that scores many tables broadcasts the weights itself, once, and can release them at the end."""
     model = model or GlyphCNN()
     spark = df.sparkSession
     ship_package(spark)
-    weights = spark.sparkContext.broadcast(params)
+    weights = params if isinstance(params, Broadcast) else spark.sparkContext.broadcast(params)
     out_schema = T.StructType(
         [f for f in df.schema.fields if f.name != input_col]
         + [
