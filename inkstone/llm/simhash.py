@@ -79,7 +79,8 @@ def near_links(bits: DataFrame, max_bits: int = MAX_BITS, tile: int = TILE) -> D
 
     Fingerprints meet in buckets, one per mask. In a bucket, pairs already connected there are passed over, so a
     bucket gives fewer links than members rather than all pairs. Buckets above ``tile`` members are cut into
-    tiles and every two tiles are compared in a task of their own.
+    tiles and every two tiles are compared in a task of their own. The keys are one row per fingerprint and mask,
+    far more than Spark expects of a small table of fingerprints, so they are merged with the buckets, not broadcast.
     """
     keys = bits.select(
         "bits",
@@ -92,7 +93,7 @@ def near_links(bits: DataFrame, max_bits: int = MAX_BITS, tile: int = TILE) -> D
     tiles = F.ceil(F.col("members") / tile)
     own = F.pmod(F.xxhash64("bits"), F.col("tiles"))
     met = (
-        keys.join(shared, ["mask", "bucket"])
+        keys.join(shared.hint("merge"), ["mask", "bucket"])
         .withColumn("tiles", tiles)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))

@@ -4,10 +4,11 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from inkstone.llm.components import connected_components
 from inkstone.llm.exact_dedup import exact_duplicates
-from inkstone.llm.simhash import bucket_masks, fingerprint, links_in_groups, near_duplicates
+from inkstone.llm.simhash import bucket_masks, fingerprint, links_in_groups, near_duplicates, near_links
 from inkstone.llm.storage import Workspace
 from inkstone.llm.substring_dedup import remove_repeated_passages, repeated_spans
 
@@ -79,6 +80,13 @@ def test_links_connect_every_pair_within_reach():
     assert len(a) == len(bits) - len(set(expected))
 
 
+def test_bucket_keys_are_not_broadcast(spark):
+    folder = Workspace(spark, "test").store(spark.range(3000).select((F.col("id") * 37).alias("bits")))
+    links = near_links(folder)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert links.where("a <> b").count() > 0
+
+
 def test_masks_cover_every_pair_within_reach():
     random.seed(2)
     masks = bucket_masks(4)
