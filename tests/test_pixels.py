@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from inkstone.functions.pixels import chw_to_hwc, denormalize_bytes, hwc_to_chw, normalize, to_gray
+from inkstone.functions.pixels import IMAGES_AT_ONCE, chw_to_hwc, denormalize_bytes, hwc_to_chw, in_pieces, normalize, to_gray
 from inkstone.functions.resize import cubic, resize_image, resize_plane, resize_weights
 
 
@@ -102,3 +103,11 @@ def test_rgb_resize_is_per_channel():
     out = resize_image(img.reshape(-1), 40, 32, 3, 32, 32).reshape(32, 32, 3)
     for c in range(3):
         assert np.array_equal(out[:, :, c], resize_plane(img[:, :, c], 32, 32))
+
+
+def test_large_batches_are_worked_through_in_pieces(spark):
+    sizes = in_pieces(lambda number, one: number * 0 + one * len(number), LongType())
+    rows = 2 * IMAGES_AT_ONCE + 3
+    frame = spark.range(0, rows, 1, 1).select("id", sizes(F.col("id"), F.lit(1).cast("long")).alias("together"))
+    found = [r["together"] for r in frame.orderBy("id").collect()]
+    assert found == [IMAGES_AT_ONCE] * 2 * IMAGES_AT_ONCE + [3] * 3
