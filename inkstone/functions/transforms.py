@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from inkstone.functions.pixels import normalize, resize_udf
+from inkstone.functions.pixels import in_pieces, normalize, resize_udf
 
 IMAGE_COLUMNS = ("values", "height", "width", "channels")
 
@@ -69,7 +69,6 @@ class UserTransform:
     def apply(self, df: DataFrame) -> DataFrame:
         fn = self.fn
 
-        @F.pandas_udf(_IMAGE)
         def run(values: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.DataFrame:
             out_v, out_h, out_w, out_c = [], [], [], []
             for v, h, w, c in zip(values, height, width, channels):
@@ -83,7 +82,7 @@ class UserTransform:
             return pd.DataFrame({"values": out_v, "height": out_h, "width": out_w, "channels": out_c})
 
         cols = [c for c in df.columns if c not in IMAGE_COLUMNS]
-        r = df.select(*cols, run(*[F.col(c) for c in IMAGE_COLUMNS]).alias("_img"))
+        r = df.select(*cols, in_pieces(run, _IMAGE)(*[F.col(c) for c in IMAGE_COLUMNS]).alias("_img"))
         return r.select(*cols, *[F.col(f"_img.{c}").alias(c) for c in IMAGE_COLUMNS])
 
 
