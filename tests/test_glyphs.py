@@ -88,3 +88,13 @@ def test_fused_sample_path_equals_the_composed_steps(files):
     resized = resize_udf(32, 32)(F.col("gray"), F.col("height"), F.col("width"), F.lit(1))
     composed = {r["path"]: r["p"] for r in gray.select("path", scale_unit(resized).alias("p")).collect()}
     assert fused == composed
+
+
+def test_feed_samples_are_gathered_as_numbers(spark):
+    numbered = spark.range(1, 131).select(F.col("id").alias("rank"), F.lit(3).alias("label"), F.array(F.lit(0.5), F.col("id") / 256).alias("pixels"))
+    batches = glyphs.batch_lines(numbered, 64)
+    written, gathered = batches._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)
+    assert "feature0" in written and "feature0" not in gathered
+    last = batches.where("batch_id = 2").first()
+    assert (last.n, last.labels) == (2, [3, 3])
+    assert last.value == '{"0":{"feature0":0.5,"feature1":0.50390625,"label":3},"1":{"feature0":0.5,"feature1":0.5078125,"label":3}}'
