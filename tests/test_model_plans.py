@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inkstone.operators.model_jobs import block1_features, conv1_feature_maps, params_to_chunks, reduce_gradients, training_pass
+from inkstone.operators.model_jobs import (
+    block1_features, conv1_feature_maps, params_to_chunks, reduce_gradients, score, training_pass,
+)
 from inkstone.operators.network import GlyphCNN
 from inkstone.plans import feed, glyphs, model, streams
 
@@ -118,3 +120,18 @@ def test_a_user_model_trains_and_is_evaluated(spark, sf001):
     sizes = feed.feed_batch_sizes(spark, sf001).where("samples > 0").groupBy("feed").count().collect()
     assert {r.feed: r["count"] for r in sizes} == {"train": len(trained), "test": len(tested)}
     assert [step for step, _ in trained] == list(range(1, len(trained) + 1)) and all(r.step is None for r in tested)
+
+
+class BatchSizes:
+    """A model whose first logit is the number of images it was given together."""
+
+    tensors = ()
+
+    def forward(self, params, images):
+        return np.tile([float(len(images)), 0.0], (len(images), 1))
+
+
+def test_scoring_takes_few_images_at_a_time(spark):
+    images = spark.range(0, 400, 1, 4).select(F.lit(0).alias("label"), F.array(F.lit(0.5)).alias("values"))
+    together = [r.logits[0] for r in score(images, {}, BatchSizes()).collect()]
+    assert len(together) == 400 and max(together) <= 32
