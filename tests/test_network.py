@@ -1,5 +1,7 @@
 """The network against finite differences and a loop convolution; Spark gradients and Adam against NumPy."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +144,22 @@ def test_float32_network_stays_close():
     for name in ga:
         assert gb[name].dtype == np.float64
         assert np.allclose(ga[name], gb[name], rtol=1e-3, atol=1e-6)
+
+
+def test_convolutions_hold_a_few_images_at_a_time():
+    model = GlyphCNN()
+    p = model.init_parameters(2)
+    rng = np.random.default_rng(6)
+    x, y = rng.uniform(-1, 1, size=(64, 1024)), rng.integers(0, 39, 64)
+    tracemalloc.start()
+    try:
+        logits, losses, whole = model.loss_and_gradients(p, x, y)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # The neighbourhoods of the second convolution alone take 38 MB for 64 images, those of two images 1.2 MB.
+    assert peak < 35e6
+    single = [model.loss_and_gradients(p, x[i : i + 1], y[i : i + 1]) for i in range(64)]
+    assert np.allclose(logits, np.concatenate([s[0] for s in single])) and np.allclose(losses, np.concatenate([s[1] for s in single]))
+    for name in p:
+        assert np.allclose(whole[name], sum(s[2][name] for s in single), rtol=1e-9, atol=1e-12)
