@@ -12,8 +12,9 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstone.functions.pixels import denormalize_bytes, resize_udf, scale_unit
+from inkstone.functions.pixels import denormalize_bytes, sample_udf
 from inkstone.functions.png_write import encode_gray_png
+from inkstone.operators.partitioning import spread
 from inkstone.plans import feed, glyphs, history
 from inkstone.sources.image_folder import list_tree, read_contents, read_image_folder
 from inkstone.sources.tables import read_table
@@ -40,17 +41,17 @@ def write_folder_ingestion(files: DataFrame, out: str, size: int = glyphs.IMAGE_
 
 def write_samples(files: DataFrame, out: str, size: int = glyphs.IMAGE_SIZE) -> None:
     """``out/samples`` and ``out/quarantine`` of the files in known class folders."""
-    known = glyphs.labelled_files(files.select("path", "content"))
-    decoded = glyphs.decode_files(known).persist(StorageLevel.MEMORY_AND_DISK)
-    decoded.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
+    known = spread(glyphs.labelled_files(files.select("path", "content")))
+    sampled = known.select("path", "split", "folder", "label", sample_udf(size)(F.col("content")).alias("s")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    sampled.where(F.col("s.error").isNotNull()).select("path", F.col("s.error").alias("error")).write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
-    gray = glyphs.gray_images(decoded.where(F.col("error").isNull()))
-    resized = resize_udf(size, size)(F.col("gray"), F.col("height"), F.col("width"), F.lit(1))
-    gray.select("path", "split", "folder", "label", scale_unit(resized).alias("pixels")).write.mode(
+    sampled.where(F.col("s.error").isNull()).select("path", "split", "folder", "label", F.col("s.pixels").alias("pixels")).write.mode(
         "overwrite"
     ).parquet(f"{out}/samples")
-    decoded.unpersist()
+    sampled.unpersist()
 
 
 def ingest_image_directory(spark: SparkSession, folder: str, out: str) -> DataFrame:
